@@ -61,6 +61,7 @@ def decode_orders(records: DataFrame, column: str = "value") -> DataFrame:
                 "rt": F.when(obj, rt),
                 "is_object": F.col("_obj"),
                 "ids_ok": F.col("_obj") & ids_ok,
+                "goods_ok": F.col("_obj") & goods_ok,
                 "reject": reject,
             })
             .drop("_json", "_obj"))
