@@ -45,3 +45,19 @@ def merge_upsert(target: DataFrame, updates: DataFrame, keys: list[str],
         else:
             out.append(F.col(c))
     return joined.select(*out)
+
+
+def newest_updates(target_order: DataFrame, updates: DataFrame, keys: list[str],
+                   order: str) -> DataFrame:
+    """The updates (one per key, the greatest ``order``) that are newer than what is applied.
+
+    ``target_order`` holds ``keys + [order]`` for what the table currently
+    reflects.  Replayed or out-of-date updates drop out here, so applying the
+    result never moves a key back to an older version.
+    """
+    latest = latest_per_key(updates, keys, order,
+                            [c for c in updates.columns if c not in keys and c != order])
+    current = target_order.select(*keys, F.col(order).alias("_applied"))
+    return (latest.join(current, keys, "left")
+            .filter(F.col("_applied").isNull() | (F.col(order) > F.col("_applied")))
+            .drop("_applied"))
