@@ -8,6 +8,7 @@ absent (local runs and tests) do we create a private folder ourselves.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -40,13 +41,35 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the per-session settings the jobs rely on to an existing session."""
+    """Apply the per-session settings the jobs rely on to an existing session.
+
+    Also ships this package to the Python workers (``addPyFile``) so that
+    pandas functions defined here import on every executor.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     checkpoint_root(spark)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Add a zip of this package to the session's Python path (once per application)."""
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "pyfiles")
+    archive = shutil.make_archive(os.path.join(target.replace("file:", "", 1), "eventlens"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; created locally only when none is configured."""
     sc = spark.sparkContext

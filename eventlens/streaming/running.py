@@ -1,0 +1,156 @@
+"""Keyed running state on a change stream (streaming forms of the running operators).
+
+One ``applyInPandasWithState`` processor per job keeps, for each key, the
+state the batch operators derive with prefix scans: the running total, the
+number of rows, the previous event time (for expiry), running extremes, the
+floored total, per-entry totals, or a buffer of rows not yet released.  Each
+micro-batch hands a key its new rows; they are sorted by arrival id and
+applied in order, and the state is committed with the batch, so the output is
+the same for any cut of the input into micro-batches and across restarts.
+
+Copies of an earlier row (equal arrival id) are dropped by comparing with the
+greatest arrival id the key has applied, which keeps the state per key
+constant-sized instead of remembering every id.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from eventlens.functions.levels import HIGH, MEDIUM
+
+STATE_SCHEMA = ("last_seq long, total long, rows long, last_ts long, floored long, "
+                "min_v long, min_s long, max_v long, max_s long, entries string")
+
+OUTPUTS = {
+    "sum": "seq long, area_key string, delta int, total long",
+    "floored": "seq long, area_key string, delta int, total long",
+    "ttl": "seq long, area_key string, delta int, total long",
+    "history": "seq long, area_key string, total long, history_len long",
+    "map": "seq long, area_key string, task_index int, total long",
+    "reduce": "seq long, area_key string, value long",
+    "aggregate": "seq long, result_key string, result_value long",
+    "risk": "seq long, area_key string, total long, level int",
+    "extremes": "seq long, area_key string, min_delta int, max_delta int, min_seq long, max_seq long",
+}
+
+
+def _level(total: int) -> int:
+    return 2 if total > HIGH else (1 if total > MEDIUM else 0)
+
+
+def _processor(mode: str, ttl_ms: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            (last_seq, total, rows, last_ts, floored, min_v, min_s, max_v, max_s,
+             entries) = state.get
+            entries = json.loads(entries) if entries else {}
+        else:
+            last_seq, total, rows, last_ts, floored = None, 0, 0, None, 0
+            min_v = min_s = max_v = max_s = None
+            entries = {}
+        pdf = pdf.drop_duplicates("seq").sort_values("seq")
+        if last_seq is not None:
+            pdf = pdf[pdf["seq"] > last_seq]
+        out = []
+        area = key[0]
+        for seq, delta, ts, task in zip(pdf["seq"].tolist(), pdf["delta"].tolist(),
+                                        pdf["ts_ms"].tolist(), pdf["task_index"].tolist()):
+            seq, delta = int(seq), int(delta)
+            if mode == "ttl" and (last_ts is None or int(ts) - last_ts >= ttl_ms):
+                total = 0
+            total += delta
+            rows += 1
+            floored = max(floored + delta, 0)
+            if min_v is None or delta < min_v:
+                min_v, min_s = delta, seq
+            if max_v is None or delta > max_v:
+                max_v, max_s = delta, seq
+            last_ts, last_seq = int(ts), seq
+            if mode in ("sum", "ttl"):
+                out.append((seq, area, delta, total))
+            elif mode == "floored":
+                out.append((seq, area, delta, floored))
+            elif mode == "history":
+                out.append((seq, area, total, rows))
+            elif mode == "map":
+                entry = str(int(task))
+                entries[entry] = entries.get(entry, 0) + delta
+                out.append((seq, area, int(task), entries[entry]))
+            elif mode == "reduce":
+                out.append((seq, area, total))
+            elif mode == "aggregate":
+                out.append((seq, area, total))
+            elif mode == "risk":
+                out.append((seq, area, total, _level(total)))
+            elif mode == "extremes":
+                out.append((seq, area, min_v, max_v, min_s, max_s))
+        if last_seq is not None:
+            state.update((last_seq, total, rows, last_ts, floored, min_v, min_s, max_v, max_s,
+                          json.dumps(entries)))
+        names = [f.split(" ")[0] for f in OUTPUTS[mode].split(", ")]
+        yield pd.DataFrame(out, columns=names)
+
+    return step
+
+
+def running_stream(changes: DataFrame, mode: str = "sum", ttl_ms: int = 60_000) -> DataFrame:
+    """Per-row running results of a change stream (``seq, area_key, delta, ts_ms, task_index``).
+
+    ``mode`` is one of ``sum``, ``floored``, ``ttl``, ``history``, ``map``,
+    ``reduce``, ``aggregate``, ``risk`` or ``extremes``, matching the batch
+    operators in :mod:`eventlens.operators.running`.
+    """
+    if mode not in OUTPUTS:
+        raise ValueError(f"unknown mode {mode!r}")
+    clean = changes.filter(F.col("area_key").isNotNull() & F.col("delta").isNotNull()).select(
+        "seq", "area_key", "delta", "ts_ms", "task_index")
+    return clean.groupBy("area_key").applyInPandasWithState(
+        _processor(mode, ttl_ms), OUTPUTS[mode], STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+
+
+BUFFER_STATE = "last_seq long, released long, buffer string"
+BUFFER_OUTPUT = "seq long, shard int, area_key string, delta int, group_no long"
+
+
+def _release(n: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        last_seq, released, buffer = state.get if state.exists else (None, 0, "[]")
+        buffer = json.loads(buffer)
+        pdf = pdf.drop_duplicates("seq").sort_values("seq")
+        if last_seq is not None:
+            pdf = pdf[pdf["seq"] > last_seq]
+        shard = int(key[0])
+        for seq, area, delta in zip(pdf["seq"].tolist(), pdf["area_key"].tolist(),
+                                    pdf["delta"].tolist()):
+            buffer.append([int(seq), None if pd.isna(area) else area,
+                           None if pd.isna(delta) else int(delta)])
+            last_seq = int(seq)
+        out = []
+        while len(buffer) >= n:
+            released += 1
+            out += [(s, shard, a, d, released) for s, a, d in buffer[:n]]
+            buffer = buffer[n:]
+        if last_seq is not None:
+            state.update((last_seq, released, json.dumps(buffer)))
+        yield pd.DataFrame(out, columns=["seq", "shard", "area_key", "delta", "group_no"]).astype(
+            {"delta": "Int32"})
+
+    return step
+
+
+def buffered_release_stream(changes: DataFrame, shard: F.Column, n: int = 10) -> DataFrame:
+    """Rows released per shard in complete groups of ``n``; the remainder stays in state."""
+    rows = changes.withColumn("shard", shard.cast("int")).select("seq", "shard", "area_key",
+                                                                 "delta")
+    return rows.groupBy("shard").applyInPandasWithState(
+        _release(n), BUFFER_OUTPUT, BUFFER_STATE, "append", GroupStateTimeout.NoTimeout)

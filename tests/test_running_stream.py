@@ -1,0 +1,56 @@
+"""Streaming running state equals the batch operators for any micro-batch cut."""
+
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from eventlens.plans import areas
+from eventlens.streaming.runner import run_available
+from eventlens.streaming.running import buffered_release_stream, running_stream
+from tests.oracle import normalized
+from tests.streams_util import split_by_arrival
+
+BATCH = {
+    "sum": areas.area_running_sum,
+    "floored": areas.area_running_sum_floored,
+    "ttl": areas.area_running_sum_ttl,
+    "history": areas.area_running_history,
+    "map": areas.area_running_map,
+    "extremes": areas.area_running_extremes,
+    "risk": areas.area_running_risk_level,
+    "aggregate": areas.area_running_aggregate,
+    "reduce": areas.area_running_reduce,
+}
+
+
+@pytest.fixture(scope="module")
+def deltas(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    src = split_by_arrival(spark, f"{sf}/area_deltas.parquet", "area_deltas", 3, order="seq")
+    return sf, src, spark.read.parquet(f"{sf}/area_deltas.parquet").schema
+
+
+def _drain(spark, df, label):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run_available(df.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ck")
+    return spark.read.parquet(f"{work}/out")
+
+
+@pytest.mark.parametrize("mode", ["sum", "floored", "ttl", "map", "extremes", "aggregate"])
+def test_running_stream_matches_batch(spark, deltas, mode):
+    sf, src, schema = deltas
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    want = BATCH[mode](spark, sf)
+    got = _drain(spark, running_stream(stream, mode), mode).select(*want.columns)
+    assert normalized(tuple(r) for r in got.collect()) == normalized(tuple(r) for r in want.collect())
+
+
+def test_buffered_release_stream_matches_batch(spark, deltas):
+    sf, src, schema = deltas
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    got = _drain(spark, buffered_release_stream(stream, F.col("task_index")), "buf")
+    want = areas.buffered_release(spark, sf)
+    assert (normalized(tuple(r) for r in got.collect())
+            == normalized(tuple(r) for r in want.collect()))
