@@ -48,6 +48,16 @@ class SustainedValueMachine:
             return [fired]
         return []
 
+    def next_due(self) -> int | None:
+        return self.deadline
+
+    def dump(self) -> dict:
+        return {"deadline": self.deadline}
+
+    def load(self, data: dict) -> "SustainedValueMachine":
+        self.deadline = data.get("deadline")
+        return self
+
     def step(self, ts: int, value: int) -> list[int]:
         fired = self.fire_until(ts)
         if value >= self.threshold:
@@ -77,6 +87,18 @@ class CumulativeDeltaMachine:
             self.remembered = None
         return fired
 
+    def next_due(self) -> int | None:
+        return self.timers[0] if self.timers else None
+
+    def dump(self) -> dict:
+        return {"total": self.total, "timers": list(self.timers), "remembered": self.remembered}
+
+    def load(self, data: dict) -> "CumulativeDeltaMachine":
+        self.total = data.get("total")
+        self.timers = deque(data.get("timers") or [])
+        self.remembered = data.get("remembered")
+        return self
+
     def step(self, ts: int, delta: int) -> list[int]:
         fired = self.fire_until(ts)
         if self.total is None:

@@ -31,3 +31,44 @@ def city_risk_stream(spark: SparkSession, root: str) -> DataFrame:
     job = CityRiskJob(spark, work, read_table(spark, root, "city_risk_docs"))
     run_city_risk(spark, read_topic_stream(spark, root, "case_log"), job, f"{work}/checkpoint")
     return job.documents()
+
+
+def _deltas_stream(spark: SparkSession, root: str) -> DataFrame:
+    schema = read_table(spark, root, "area_deltas").schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", "area_deltas.parquet").parquet(
+        root)
+
+
+def _alerts_by_processing_time(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    from eventlens.streaming.alerts import alert_stream
+    from eventlens.streaming.runner import run_for
+    threshold = 3 if kind == "sustained" else 100
+    hold_ms = 10_000
+    work = new_work_dir(spark, f"{kind}-alerts")
+    out = alert_stream(_deltas_stream(spark, root), kind, threshold, hold_ms,
+                       processing_time=True)
+    # long enough for every timer set while the input is consumed to come due
+    run_for(out.writeStream.format("parquet").option("path", f"{work}/alerts"),
+            f"{work}/checkpoint", seconds=hold_ms / 1000 + 8)
+    return spark.read.schema("area_key string, alert_ms long").parquet(f"{work}/alerts")
+
+
+def sustained_alerts_processing_time(spark: SparkSession, root: str) -> DataFrame:
+    """Sustained-value alerts with processing-time timers (wall-clock dependent)."""
+    return _alerts_by_processing_time(spark, root, "sustained")
+
+
+def cumulative_alerts_processing_time(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative-total alerts with processing-time timers (wall-clock dependent)."""
+    return _alerts_by_processing_time(spark, root, "cumulative")
+
+
+def running_sum_processing_ttl(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals whose state expires 60 s after its last write by processing time."""
+    from eventlens.streaming.expiry import OUTPUT, running_sum_expiring
+    from eventlens.streaming.runner import run_available
+    work = new_work_dir(spark, "expiring-sums")
+    out = running_sum_expiring(_deltas_stream(spark, root))
+    run_available(out.writeStream.format("parquet").option("path", f"{work}/out"),
+                  f"{work}/checkpoint")
+    return spark.read.schema(OUTPUT).parquet(f"{work}/out")

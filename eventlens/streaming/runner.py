@@ -25,3 +25,23 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float =
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
+
+
+def run_for(writer: DataStreamWriter, checkpoint: str, seconds: float,
+            interval: str = "1 second") -> StreamingQuery:
+    """Run ``writer`` on a processing-time trigger for ``seconds`` of wall-clock time, then stop.
+
+    Used by jobs whose timers run on processing time: no-data micro-batches
+    keep firing timeouts while the query runs.
+    """
+    query = (writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval)
+             .start())
+    try:
+        query.awaitTermination(seconds)
+    finally:
+        if query.isActive:
+            query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return query
+
