@@ -1,19 +1,28 @@
 """File-table writers.
 
-``VersionedTable`` is a keyed table kept as Parquet under ``<root>/version=N``.
-Each write produces a whole new version; readers take the highest one.  A
-write for version N replaces exactly that partition (dynamic partition
-overwrite), so re-running the same micro-batch id rewrites the same version
-instead of adding a second copy - the replay safety an upserting sink needs
-when ``foreachBatch`` delivers a batch twice.
+``VersionedTable`` is a table kept as Parquet under ``<root>/version=N``.  Each
+write produces a whole new version in its own folder; readers take the highest
+*complete* version (one whose folder holds the ``_SUCCESS`` marker Spark writes
+when a job commits), so a crash mid-write never exposes half a table.  Writing
+version N again replaces exactly that folder, which makes a re-run of the same
+micro-batch id rewrite the same version instead of adding a second copy - the
+replay safety an upserting ``foreachBatch`` sink needs.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION = "version"
+_VERSION_DIR = re.compile(rf"^{VERSION}=(\d+)$")
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 class VersionedTable:
@@ -22,28 +31,33 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def versions(self) -> list[int]:
-        try:
-            df = self.spark.read.parquet(self.root)
-        except Exception as exc:  # the folder does not exist yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return []
-            raise
-        return sorted(r[0] for r in df.select(VERSION).distinct().collect())
+        """Complete versions present under the root, ascending."""
+        fs, root = _filesystem(self.spark, self.root)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            match = _VERSION_DIR.match(status.getPath().getName())
+            if status.isDirectory() and match and fs.exists(
+                    status.getPath().suffix("/_SUCCESS")):
+                found.append(int(match.group(1)))
+        return sorted(found)
 
     def latest_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
+    def path(self, version: int) -> str:
+        return f"{self.root}/{VERSION}={int(version)}"
+
     def read(self, version: int | None = None) -> DataFrame:
         v = self.latest_version() if version is None else version
         if v is None:
             raise FileNotFoundError(f"no version written under {self.root}")
-        return self.spark.read.parquet(self.root).filter(F.col(VERSION) == v).drop(VERSION)
+        return self.spark.read.parquet(self.path(v))
 
     def write(self, df: DataFrame, version: int) -> None:
-        (df.withColumn(VERSION, F.lit(int(version)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(VERSION).parquet(self.root))
+        df.write.mode("overwrite").parquet(self.path(version))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet",

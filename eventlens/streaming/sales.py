@@ -138,7 +138,13 @@ class ProductSalesJob:
         return self.state.latest("sales").select(*SALES_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state.root}/rejects")
+        """Quarantined records of every batch (reason and text)."""
+        table = self.state.table("rejects")
+        frames = [table.read(v) for v in table.versions()]
+        out = self.spark.createDataFrame([], REJECTS)
+        for f in frames:
+            out = out.unionByName(f)
+        return out
 
 
 def run_product_sales(spark: SparkSession, orders_stream: DataFrame, job: ProductSalesJob,
