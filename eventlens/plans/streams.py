@@ -72,3 +72,26 @@ def running_sum_processing_ttl(spark: SparkSession, root: str) -> DataFrame:
     run_available(out.writeStream.format("parquet").option("path", f"{work}/out"),
                   f"{work}/checkpoint")
     return spark.read.schema(OUTPUT).parquet(f"{work}/out")
+
+
+def country_feed_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the country topic: append each accepted message once; return the copied rows."""
+    from eventlens.sources.topics import FEED_SCHEMA
+    from eventlens.streaming.copy import CountryFeedCopy, run_country_copy
+    work = new_work_dir(spark, "country-copy")
+    job = CountryFeedCopy(spark, work)
+    stream = read_topic_stream(spark, root, "country_feed", schema=FEED_SCHEMA)
+    run_country_copy(stream, job, f"{work}/checkpoint")
+    return job.rows()
+
+
+def city_risk_wall_clock_live(spark: SparkSession, root: str, seconds: float = 15.0) -> DataFrame:
+    """Run the wall-clock city risk stream for a while and return the documents."""
+    from eventlens.streaming.live import LiveCityRisk, heartbeat, live_windows
+    from eventlens.streaming.runner import run_for
+    work = new_work_dir(spark, "live-risk")
+    job = LiveCityRisk(spark, work, read_table(spark, root, "city_risk_docs"))
+    windows = live_windows(read_topic_stream(spark, root, "case_log"), heartbeat(spark))
+    run_for(windows.writeStream.outputMode("append").foreachBatch(job.process),
+            f"{work}/checkpoint", seconds=seconds)
+    return job.documents()
