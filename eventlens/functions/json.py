@@ -21,7 +21,7 @@ def parse(text: Column) -> Column:
 
 def is_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object (never NULL)."""
-    stripped = F.regexp_replace(text, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
+    stripped = F.btrim(text, F.lit(" \t\n\r"))
     return F.coalesce(
         parsed.isNotNull() & stripped.startswith("{") & stripped.endswith("}"),
         F.lit(False))
@@ -83,6 +83,21 @@ def strict_integer(parsed: Column, field: str, sql_type: str = "bigint") -> tupl
     return F.when(ok, value), ok
 
 
+def lenient_integer_of(value: Column, sql_type: str = "bigint") -> Column:
+    """:func:`lenient_integer` for a value already extracted as a VARIANT."""
+    kind = F.call_function("schema_of_variant", value)
+    text = F.call_function("try_variant_get", value, F.lit("$"), F.lit("string"))
+    as_number = F.call_function("try_variant_get", value, F.lit("$"), F.lit(sql_type))
+    from_text = text.try_cast("double")
+    finite = from_text.isNotNull() & ~F.isnan(from_text) & (F.abs(from_text) < F.lit(9.2e18))
+    coerced = (
+        F.when(kind == "BOOLEAN", F.when(text == "true", F.lit(1)).otherwise(F.lit(0)).cast(sql_type))
+        .when(kind == "STRING", F.when(finite, from_text).try_cast(sql_type))
+        .when(kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), as_number)
+    )
+    return F.when(value.isNotNull(), F.coalesce(coerced, F.lit(0).cast(sql_type)))
+
+
 def lenient_integer(parsed: Column, field: str, sql_type: str = "bigint") -> Column:
     """Coerce a field to an integer the way a forgiving JSON reader does.
 

@@ -2,12 +2,14 @@
 
 Each decoder returns the input columns plus typed fields and a ``reject``
 column holding the reason a message cannot be used (NULL when it decodes), so
-one parse feeds both the good output and the quarantine table.
+one parse feeds both the good output and the quarantine table.  Decoding runs
+in stages - parse once, read each field's text once, then type it - so that
+no expression is evaluated more than once per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import json as J
@@ -21,10 +23,21 @@ BAD_TIME = "bad_time"
 MISSING_FIELD = "missing_field"
 
 
-def _parsed(df: DataFrame, column: str = "value") -> tuple[DataFrame, Column, Column]:
-    out = df.withColumn("_json", J.parse(F.col(column)))
-    parsed = F.col("_json")
-    return out, parsed, J.is_object(F.col(column), parsed)
+def _parsed(df: DataFrame, column: str) -> DataFrame:
+    parsed = df.withColumn("_json", J.parse(F.col(column)))
+    return parsed.withColumn("_obj", J.is_object(F.col(column), F.col("_json")))
+
+
+def _strict_ints(df: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """For each field: ``_t_<f>`` text, ``<f>`` typed value (NULL if bad), ``_ok_<f>``."""
+    p = F.col("_json")
+    df = df.withColumns({f"_t_{f}": F.when(F.col("_obj"), J.field_text(p, f)) for f in fields})
+    df = df.withColumns({f"_v_{f}": F.col(f"_t_{f}").try_cast(t) for f, t in fields.items()})
+    oks = {f"_ok_{f}": F.col(f"_t_{f}").isNull() | (F.col(f"_t_{f}").rlike(J.INTEGER_TEXT)
+                                                     & F.col(f"_v_{f}").isNotNull())
+           for f in fields}
+    df = df.withColumns(oks)
+    return df.withColumns({f: F.when(F.col(f"_ok_{f}"), F.col(f"_v_{f}")) for f in fields})
 
 
 def decode_orders(records: DataFrame, column: str = "value") -> DataFrame:
@@ -32,39 +45,34 @@ def decode_orders(records: DataFrame, column: str = "value") -> DataFrame:
 
     Integers accept a JSON integer or a string holding only an integer.
     ``amount`` is read exactly as ``decimal(23,10)``.  ``rt`` is the event time
-    parsed from ``payTime``.  ``reject`` is ``not_json``, ``bad_id``,
-    ``no_goods`` or ``bad_time`` (first match wins), else NULL;
-    ``ids_ok`` tells whether the three ids decode (for jobs that do not need a
-    valid time).
+    parsed from ``payTime`` when it is a JSON string.  ``reject`` is
+    ``not_json``, ``bad_id``, ``no_goods`` or ``bad_time`` (first match wins),
+    else NULL; ``ids_ok`` tells whether the three ids decode and ``goods_ok``
+    whether ``goodsId`` does (for jobs that need less than a valid order).
     """
-    df, p, obj = _parsed(records, column)
-    order_id, order_ok = J.strict_integer(p, "orderId", "bigint")
-    goods_id, goods_ok = J.strict_integer(p, "goodsId", "int")
-    user_id, user_ok = J.strict_integer(p, "userId", "int")
-    pay_time = J.field_text(p, "payTime")
-    pay_time_str = J.field_string(p, "payTime")
-    rt = parse_event_time(pay_time_str)
-    ids_ok = order_ok & goods_ok & user_ok
-    reject = (F.when(~obj, F.lit(NOT_JSON))
-              .when(~ids_ok, F.lit(BAD_ID))
-              .when(goods_id.isNull(), F.lit(NO_GOODS))
-              .when(rt.isNull(), F.lit(BAD_TIME)))
-    return (df.withColumn("_obj", obj)
-            .withColumns({
-                "payTime": F.when(obj, pay_time),
-                "payTimeString": F.when(obj, pay_time_str),
-                "orderId": F.when(obj, order_id),
-                "goodsId": F.when(obj, goods_id),
-                "userId": F.when(obj, user_id),
-                "amount": F.when(obj, J.field_decimal(p, "amount", 23, 10)),
-                "address": F.when(obj, J.field_text(p, "address")),
-                "rt": F.when(obj, rt),
-                "is_object": F.col("_obj"),
-                "ids_ok": F.col("_obj") & ids_ok,
-                "goods_ok": F.col("_obj") & goods_ok,
-                "reject": reject,
-            })
-            .drop("_json", "_obj"))
+    p = F.col("_json")
+    df = _parsed(records, column)
+    df = _strict_ints(df, {"orderId": "bigint", "goodsId": "int", "userId": "int"})
+    df = df.withColumns({
+        "_pay_kind": F.when(F.col("_obj"), J.field_type(p, "payTime")),
+        "payTime": F.when(F.col("_obj"), J.field_text(p, "payTime")),
+        "amount": F.when(F.col("_obj"), J.field_decimal(p, "amount", 23, 10)),
+        "address": F.when(F.col("_obj"), J.field_text(p, "address")),
+    })
+    df = df.withColumn("payTimeString", F.when(F.col("_pay_kind") == "STRING", F.col("payTime")))
+    # only a JSON string can match the time pattern, so the text of any type is parsed
+    df = df.withColumn("rt", parse_event_time(F.col("payTime")))
+    ids_ok = F.col("_ok_orderId") & F.col("_ok_goodsId") & F.col("_ok_userId")
+    df = df.withColumns({
+        "is_object": F.col("_obj"),
+        "ids_ok": F.col("_obj") & ids_ok,
+        "goods_ok": F.col("_obj") & F.col("_ok_goodsId"),
+        "reject": (F.when(~F.col("_obj"), F.lit(NOT_JSON))
+                   .when(~ids_ok, F.lit(BAD_ID))
+                   .when(F.col("goodsId").isNull(), F.lit(NO_GOODS))
+                   .when(F.col("rt").isNull(), F.lit(BAD_TIME))),
+    })
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 def decode_cases(records: DataFrame, column: str = "value") -> DataFrame:
@@ -75,21 +83,24 @@ def decode_cases(records: DataFrame, column: str = "value") -> DataFrame:
     part, booleans to 1/0, anything else to 0).  ``reject`` is ``not_json`` or
     ``missing_field`` (any of the three fields absent), else NULL.
     """
-    df, p, obj = _parsed(records, column)
-    fields = ["city_code", "count", "timestamp"]
-    all_present = F.lit(True)
-    for name in fields:
-        all_present = all_present & J.field_present(p, name)
-    city = F.when(F.call_function("is_variant_null", J.field_variant(p, "city_code")),
-                  F.lit("null")).otherwise(J.field_text(p, "city_code"))
-    reject = F.when(~obj, F.lit(NOT_JSON)).when(~all_present, F.lit(MISSING_FIELD))
-    ok = obj & all_present
-    return (df.withColumns({
-        "city_code": F.when(ok, city),
-        "count": F.when(ok, J.lenient_integer(p, "count", "int")),
-        "timestamp": F.when(ok, J.lenient_integer(p, "timestamp", "bigint")),
-        "reject": reject,
-    }).drop("_json"))
+    p = F.col("_json")
+    df = _parsed(records, column)
+    df = df.withColumns({f"_v_{f}": F.when(F.col("_obj"), J.field_variant(p, f))
+                         for f in ("city_code", "count", "timestamp")})
+    present = (F.col("_v_city_code").isNotNull() & F.col("_v_count").isNotNull()
+               & F.col("_v_timestamp").isNotNull())
+    df = df.withColumn("_ok", F.col("_obj") & present)
+    city = F.when(F.call_function("is_variant_null", F.col("_v_city_code")), F.lit("null")) \
+        .otherwise(F.call_function("try_variant_get", F.col("_v_city_code"), F.lit("$"),
+                                   F.lit("string")))
+    df = df.withColumns({
+        "city_code": F.when(F.col("_ok"), city),
+        "count": F.when(F.col("_ok"), J.lenient_integer_of(F.col("_v_count"), "int")),
+        "timestamp": F.when(F.col("_ok"), J.lenient_integer_of(F.col("_v_timestamp"), "bigint")),
+        "reject": F.when(~F.col("_obj"), F.lit(NOT_JSON)).when(~F.col("_ok"),
+                                                               F.lit(MISSING_FIELD)),
+    })
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 def decode_countries(records: DataFrame, column: str = "value") -> DataFrame:
@@ -99,11 +110,10 @@ def decode_countries(records: DataFrame, column: str = "value") -> DataFrame:
     ``country_msg`` is kept as written (NULL when missing or null).
     ``reject`` is ``not_json`` or ``bad_id``, else NULL.
     """
-    df, p, obj = _parsed(records, column)
-    cid, cid_ok = J.strict_integer(p, "country_id", "bigint")
-    reject = F.when(~obj, F.lit(NOT_JSON)).when(~cid_ok | cid.isNull(), F.lit(BAD_ID))
-    return (df.withColumns({
-        "country_id": F.when(obj, cid),
-        "country_msg": F.when(obj, J.field_text(p, "country_msg")),
-        "reject": reject,
-    }).drop("_json"))
+    df = _strict_ints(_parsed(records, column), {"country_id": "bigint"})
+    df = df.withColumns({
+        "country_msg": F.when(F.col("_obj"), J.field_text(F.col("_json"), "country_msg")),
+        "reject": F.when(~F.col("_obj"), F.lit(NOT_JSON)).when(
+            ~F.col("_ok_country_id") | F.col("country_id").isNull(), F.lit(BAD_ID)),
+    })
+    return df.drop(*[c for c in df.columns if c.startswith("_")])

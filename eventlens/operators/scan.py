@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
+# below this many rows a keyless scan stays in one task (splitting costs more)
+MIN_ROWS_TO_SPLIT = 100_000
 CHUNK = "_chunk"
 KINDS = ("sum", "min", "max", "last", "prev", "count")
 
@@ -139,6 +141,9 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
             out = out.withColumn(s.name, F.lit(None))
         return out
     chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
+    if not keys and n >= MIN_ROWS_TO_SPLIT:
+        # a scan with no key would otherwise run in one task: use every core
+        chunks = max(chunks, df.sparkSession.sparkContext.defaultParallelism)
     width = max(1, math.ceil((hi - lo + 1) / chunks))
     single = chunks == 1
     part = list(keys) + [CHUNK]

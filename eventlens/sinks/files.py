@@ -60,14 +60,24 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self.path(version))
 
 
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet",
-                      static_overwrite: bool = True) -> None:
+                      static_overwrite: bool = True,
+                      max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Write ``df`` as one folder per partition value.
 
+    Rows are rebalanced by the partition value first (the ``rebalance`` hint:
+    adaptive execution clusters each value into few files and splits a value
+    too large for one task), so folders do not get one small file per input
+    partition; files hold at most ``max_records_per_file`` rows.
     ``static_overwrite`` empties the whole table first, so partitions whose
     value no longer occurs disappear (a full refresh); otherwise only the
     partitions present in ``df`` are replaced.
     """
     mode = "static" if static_overwrite else "dynamic"
-    (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", mode)
+     .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(partition_col).format(fmt).save(path))
