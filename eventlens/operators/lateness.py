@@ -18,11 +18,13 @@ from eventlens.operators.scan import DEFAULT_ROWS_PER_CHUNK, Scan, keyed_scan
 
 def arrival_clock(df: DataFrame, event_time: Column, order: str = "recv_seq",
                   out: str = "clock", dedup_on: list[str] | None = None,
-                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                  bounds: tuple | None = None) -> DataFrame:
     """``out`` = greatest ``event_time`` (NULLs ignored) over rows arriving before this one."""
     return keyed_scan(df.withColumn("_event_time", event_time), [], order,
                       [Scan(out, "max", F.col("_event_time"), inclusive=False)],
-                      rows_per_chunk=rows_per_chunk, dedup_on=dedup_on).drop("_event_time")
+                      rows_per_chunk=rows_per_chunk, dedup_on=dedup_on,
+                      bounds=bounds).drop("_event_time")
 
 
 def window_start(ts: Column, size_ms: int) -> Column:

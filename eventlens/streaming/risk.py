@@ -86,10 +86,16 @@ class CityRiskJob:
         row = self.state.read_before("clock", batch_id, CLOCK).first()
         clock_before = row["clock_ms"] if row else None
 
-        records = new_records(batch, offsets).persist()
-        decoded = decode_cases(records).withColumn("valid", F.col("reject").isNull())
+        records = new_records(batch, offsets)
+        # decode once: the clock scan, the window sums and the quarantine all reuse it
+        decoded = decode_cases(records).withColumn("valid", F.col("reject").isNull()).persist()
+        stats = decoded.agg(F.min("recv_seq").alias("lo"), F.max("recv_seq").alias("hi"),
+                            F.count(F.lit(1)).alias("n"),
+                            F.max(F.when(F.col("valid"), F.unix_millis("record_time"))).alias("m")
+                            ).first()
+        bounds = (stats["lo"], stats["hi"], int(stats["n"]))
         clocked = arrival_clock(decoded, F.when(F.col("valid"), F.col("record_time")),
-                                "recv_seq", out="_clock")
+                                "recv_seq", out="_clock", bounds=bounds)
         clock_ms = F.greatest(F.unix_millis(F.col("_clock")), F.lit(clock_before).cast("long"))
         members = sliding(clocked.filter(F.col("valid")), "record_time", self.size_ms,
                           self.slide_ms)
@@ -101,18 +107,17 @@ class CityRiskJob:
         merged = (windows.unionByName(fresh)
                   .groupBy("city_code", "window_start", "window_end")
                   .agg(F.sum("total").alias("total"), F.max("last").alias("last")))
-        batch_max = decoded.filter("valid").agg(
-            F.max(F.unix_millis("record_time")).alias("m")).first()["m"]
+        batch_max = stats["m"]
         clock_after = max([c for c in (clock_before, batch_max) if c is not None], default=None)
         closed_flag = (F.lit(False) if clock_after is None else
                        F.unix_millis("window_end") <= F.lit(clock_after - self.lag_ms))
         self._emit(batch_id, merged.filter(closed_flag))
         self.state.write("windows", merged.filter(~closed_flag), batch_id)
-        self.state.write("offsets", advance_offsets(offsets, records), batch_id)
+        self.state.write("offsets", advance_offsets(offsets, decoded), batch_id)
         self.state.write("clock", self.spark.createDataFrame([(clock_after,)], CLOCK), batch_id)
         self.state.write("rejects", decoded.filter(~F.col("valid")).select(
             "recv_seq", F.col("reject").alias("reason"), "value"), batch_id)
-        records.unpersist()
+        decoded.unpersist()
 
     def finish(self) -> None:
         """End of input: emit every open window."""

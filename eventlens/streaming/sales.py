@@ -92,10 +92,15 @@ class ProductSalesJob:
         clock_before = self._clock(batch_id)
         sales = self._sales(batch_id)
 
-        records = new_records(batch, offsets).persist()
-        decoded = decode_orders(records).withColumn("valid", F.col("reject").isNull())
+        records = new_records(batch, offsets)
+        # decode once: the clock scan, the window sums and the quarantine all reuse it
+        decoded = decode_orders(records).withColumn("valid", F.col("reject").isNull()).persist()
+        stats = decoded.agg(F.min("recv_seq").alias("lo"), F.max("recv_seq").alias("hi"),
+                            F.count(F.lit(1)).alias("n"),
+                            F.max(F.when(F.col("valid"), F.unix_millis("rt"))).alias("m")).first()
+        bounds = (stats["lo"], stats["hi"], int(stats["n"]))
         clocked = arrival_clock(decoded, F.when(F.col("valid"), F.col("rt")), "recv_seq",
-                                out="_clock")
+                                out="_clock", bounds=bounds)
         carried = F.lit(clock_before).cast("long")
         clock_ms = F.greatest(F.unix_millis(F.col("_clock")), carried)
         arrivals = tumbling(clocked, "rt", self.window_ms).withColumn(
@@ -106,7 +111,7 @@ class ProductSalesJob:
         merged = (windows.unionByName(ontime.select("goodsId", "window_start",
                                                     F.col("amount").cast("decimal(33,10)")))
                   .groupBy("goodsId", "window_start").agg(F.sum("amount").alias("amount")))
-        batch_max = decoded.filter("valid").agg(F.max(F.unix_millis("rt")).alias("m")).first()["m"]
+        batch_max = stats["m"]
         clock_after = max([c for c in (clock_before, batch_max) if c is not None], default=None)
 
         if clock_after is None:
@@ -116,11 +121,11 @@ class ProductSalesJob:
                            <= F.lit(clock_after - self.delay_ms))
         self.state.write("sales", self._emit(sales, merged.filter(closed_flag)), batch_id)
         self.state.write("windows", merged.filter(~closed_flag), batch_id)
-        self.state.write("offsets", advance_offsets(offsets, records), batch_id)
+        self.state.write("offsets", advance_offsets(offsets, decoded), batch_id)
         self.state.write("clock", self.spark.createDataFrame([(clock_after,)], CLOCK), batch_id)
         self.state.write("rejects", decoded.filter(~F.col("valid")).select(
             "recv_seq", F.col("reject").alias("reason"), "value"), batch_id)
-        records.unpersist()
+        decoded.unpersist()
 
     def finish(self) -> None:
         """End of input: emit every open window (the closing sentinel of a replay)."""
