@@ -16,11 +16,15 @@ before the row is applied.  After the last row all remaining timers fire.
   when the total is strictly above ``threshold`` and then deletes the total
   (the next row starts afresh); either way the remembered timer is forgotten.
 
-The machines are sequential within a key, so rows are hash-partitioned by key
-and sorted by ``(key, ts, seq)`` inside each partition; ``mapInPandas`` then
-streams each partition through the machine in Arrow batches, carrying one key's
-state across batch boundaries.  Memory stays bounded by the batch size, not by
-the size of a key.  The streaming forms live in :mod:`eventlens.streaming.alerts`.
+The machines are sequential, so rows are hash-partitioned and sorted inside
+each partition; ``mapInPandas`` then streams each partition through the
+machine in Arrow batches, carrying one group's state across batch boundaries.
+Memory stays bounded by the batch size, not by the size of a key.  For the
+sustained alert a row below the threshold always ends in the same state (no
+deadline), so a key's rows are first cut into independent segments, each
+closed by such a row (a distributed prefix count), and the segments of one
+hot key run in parallel.  The cumulative alert's state only resets at alerts,
+which depend on the data, so it runs per key.  The streaming forms live in :mod:`eventlens.streaming.alerts`.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.scan import Scan, keyed_scan
+
 ALERT_SCHEMA = "area_key string, alert_ms long"
 
 
@@ -122,21 +128,24 @@ class CumulativeDeltaMachine:
 MACHINES = {"sustained": SustainedValueMachine, "cumulative": CumulativeDeltaMachine}
 
 
-def _run_sorted(kind: str, threshold: int, hold_ms: int, key: str, value: str, ts: str):
+def _run_sorted(kind: str, threshold: int, hold_ms: int, key: str, value: str, ts: str,
+                group: str):
     factory = MACHINES[kind]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, machine = None, None
         for pdf in batches:
             keys, out_keys, out_at = pdf[key].tolist(), [], []
+            groups = list(zip(keys, pdf[group].tolist()))
             times, values = pdf[ts].tolist(), pdf[value].tolist()
-            for k, t, v in zip(keys, times, values):
-                if k != current:
+            for g, t, v in zip(groups, times, values):
+                k = g[0]
+                if g != current:
                     if machine is not None:
                         for at in machine.fire_until(None):
-                            out_keys.append(current)
+                            out_keys.append(current[0])
                             out_at.append(at)
-                    current, machine = k, factory(threshold, hold_ms)
+                    current, machine = g, factory(threshold, hold_ms)
                 for at in machine.step(int(t), int(v)):
                     out_keys.append(k)
                     out_at.append(at)
@@ -145,7 +154,7 @@ def _run_sorted(kind: str, threshold: int, hold_ms: int, key: str, value: str, t
         if machine is not None:
             tail = machine.fire_until(None)
             if tail:
-                yield pd.DataFrame({"area_key": [current] * len(tail), "alert_ms": tail})
+                yield pd.DataFrame({"area_key": [current[0]] * len(tail), "alert_ms": tail})
 
     return run
 
@@ -153,10 +162,21 @@ def _run_sorted(kind: str, threshold: int, hold_ms: int, key: str, value: str, t
 def _alerts(df: DataFrame, kind: str, key: str, value: str, ts: str, order: str,
             threshold: int, hold_ms: int) -> DataFrame:
     clean = (df.filter(F.col(key).isNotNull() & F.col(value).isNotNull() & F.col(ts).isNotNull())
-             .select(key, value, ts, order)
-             .dropDuplicates([order]))
-    ordered = clean.repartition(key).sortWithinPartitions(key, ts, order)
-    out = ordered.mapInPandas(_run_sorted(kind, threshold, hold_ms, key, value, ts), ALERT_SCHEMA)
+             .select(key, value, ts, order))
+    if kind == "sustained":
+        # segment = number of low rows before this row in (ts, seq) order
+        grouped = keyed_scan(
+            clean, [key], ts,
+            [Scan("_segment", "count", F.when(F.col(value) < threshold, F.lit(1)),
+                  inclusive=False)],
+            dedup_on=[order], tiebreak=[order])
+        grouped = grouped.withColumn("_segment", F.coalesce(F.col("_segment"), F.lit(0)))
+    else:
+        grouped = clean.dropDuplicates([order]).withColumn("_segment", F.lit(0).cast("long"))
+    ordered = (grouped.repartition(key, "_segment")
+               .sortWithinPartitions(key, "_segment", ts, order))
+    out = ordered.mapInPandas(_run_sorted(kind, threshold, hold_ms, key, value, ts, "_segment"),
+                              ALERT_SCHEMA)
     return out.withColumnRenamed("area_key", key) if key != "area_key" else out
 
 

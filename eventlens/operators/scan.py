@@ -85,7 +85,7 @@ def _local(scan: Scan, window) -> Column:
     return F.lag(scan.expr, 1).over(window)
 
 
-def _summary(scan: Scan, order: str) -> Column:
+def _summary(scan: Scan, position: Column) -> Column:
     if scan.kind == "sum":
         return F.sum(scan.expr)
     if scan.kind == "count":
@@ -95,8 +95,8 @@ def _summary(scan: Scan, order: str) -> Column:
     if scan.kind == "max":
         return F.max(scan.expr)
     if scan.kind == "last":
-        return F.max_by(scan.expr, F.when(scan.expr.isNotNull(), F.col(order)))
-    return F.max_by(scan.expr, F.col(order))
+        return F.max_by(scan.expr, F.when(scan.expr.isNotNull(), position))
+    return F.max_by(scan.expr, position)
 
 
 def _carry(kind: str, col: Column, frame) -> Column:
@@ -125,11 +125,12 @@ def _combine(scan: Scan, local: Column, carry: Column, first_in_chunk: Column) -
 def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                bounds: tuple[int | None, int | None, int] | None = None,
-               dedup_on: list[str] | None = None) -> DataFrame:
+               dedup_on: list[str] | None = None,
+               tiebreak: list[str] | None = None) -> DataFrame:
     """Add one column per :class:`Scan`, computed over each key's rows in ``order``.
 
-    ``order`` must be an integral column, unique within a key (ties are
-    broken arbitrarily).  ``keys`` may be empty for a scan over the whole
+    ``order`` must be an integral column; rows with equal ``order`` are put
+    in ``tiebreak`` order (which must make the order unique within a key).  ``keys`` may be empty for a scan over the whole
     table.  ``dedup_on`` drops repeated copies of a row (equal in those
     columns) inside the same shuffle.  ``bounds`` (min, max, count of the
     order column) may be passed to skip the sizing job.
@@ -155,7 +156,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
     if dedup_on:
         base = base.dropDuplicates(part + [c for c in dedup_on if c not in part])
 
-    window = Window.partitionBy(*part).orderBy(order)
+    sort_cols = [order] + list(tiebreak or [])
+    window = Window.partitionBy(*part).orderBy(*sort_cols)
     first_col = "_first_in_chunk"
     local = base.withColumn(first_col, F.row_number().over(window) == 1)
     for s in scans:
@@ -166,8 +168,9 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
         for s in scans:
             out = out.withColumn(s.name, F.col(f"_local_{s.name}"))
     else:
+        position = F.struct(*[F.col(c) for c in sort_cols]) if tiebreak else F.col(order)
         summary = base.groupBy(*part).agg(
-            *[_summary(s, order).alias(f"_sum_{s.name}") for s in scans])
+            *[_summary(s, position).alias(f"_sum_{s.name}") for s in scans])
         cwin = Window.partitionBy(*keys).orderBy(CHUNK) if keys else Window.orderBy(CHUNK)
         cframe = cwin.rowsBetween(Window.unboundedPreceding, -1)
         carry = summary.select(

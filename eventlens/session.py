@@ -50,7 +50,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     Also ships this package to the Python workers (``addPyFile``) so that
     pandas functions defined here import on every executor.
     """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     checkpoint_root(spark)
     ship_package(spark)
     return spark

@@ -50,3 +50,31 @@ def test_traces(spark, op, traces):
     got = _run(spark, op, traces)
     for n, (_, expected) in enumerate(traces):
         assert got.get(f"K{n}", []) == expected, traces[n]
+
+
+def _model_alerts(pdf, machine_cls, threshold):
+    """Direct sequential run of a machine over each key's rows in (ts, seq) order."""
+    pdf = pdf.dropna(subset=["area_key", "delta"]).drop_duplicates("seq")
+    out = set()
+    for key, rows in pdf.sort_values(["ts_ms", "seq"]).groupby("area_key", sort=False):
+        machine = machine_cls(threshold, 10_000)
+        for t, v in zip(rows["ts_ms"].tolist(), rows["delta"].tolist()):
+            out.update((key, a) for a in machine.step(int(t), int(v)))
+        out.update((key, a) for a in machine.fire_until(None))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_alerts_match_sequential_model_on_tables(spark, data_root, folder):
+    import os
+
+    import pandas as pd
+
+    from eventlens.operators.alerts import CumulativeDeltaMachine, SustainedValueMachine
+    path = os.path.join(data_root, folder, "area_deltas.parquet")
+    pdf = pd.read_parquet(path)
+    df = spark.read.parquet(path)
+    got = {(r["area_key"], r["alert_ms"]) for r in sustained_value_alerts(df).collect()}
+    assert got == _model_alerts(pdf, SustainedValueMachine, 3)
+    got = {(r["area_key"], r["alert_ms"]) for r in cumulative_delta_alerts(df).collect()}
+    assert got == _model_alerts(pdf, CumulativeDeltaMachine, 100)
