@@ -18,6 +18,7 @@ from eventlens.functions.messages import decode_cases
 from eventlens.operators.lateness import arrival_clock, is_late, sliding
 from eventlens.operators.latest import latest_per_key, merge_upsert
 from eventlens.operators.scan import DEFAULT_ROWS_PER_CHUNK
+from eventlens.plans.outputs import with_side_output, written
 from eventlens.sources.tables import read_table
 from eventlens.sources.topics import RECORD_ID, distinct_records
 
@@ -90,8 +91,10 @@ def city_risk_replaced(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_case_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late window memberships, written to their own side table and read back."""
     members = case_memberships(_cases(spark, root))
-    return members.filter(F.col("late")).select("recv_seq", "window_start", "clock")
+    return written(spark, members.filter(F.col("late")).select("recv_seq", "window_start", "clock"),
+                   "late_case_memberships")
 
 
 def latest_case_per_city(spark: SparkSession, root: str) -> DataFrame:
@@ -99,6 +102,9 @@ def latest_case_per_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoded_case_table(spark: SparkSession, root: str) -> DataFrame:
-    dec = decode_cases(distinct_records(_cases(spark, root)))
-    return dec.filter(F.col("reject").isNull()).select("recv_seq", "city_code", "count",
+    """Leniently decoded case reports; reports that cannot be decoded go to a reject table."""
+    dec = decode_cases(distinct_records(_cases(spark, root))).persist()
+    good = dec.filter(F.col("reject").isNull()).select("recv_seq", "city_code", "count",
                                                        "timestamp")
+    return with_side_output(spark, good, dec.filter(F.col("reject").isNotNull()).select(
+        "recv_seq", "reject", "value"), "decoded_cases", source=dec)

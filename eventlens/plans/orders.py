@@ -21,6 +21,7 @@ from eventlens.functions.timefmt import format_millis_trimmed, truncate_to_secon
 from eventlens.operators.lateness import arrival_clock, is_late, tumbling
 from eventlens.operators.latest import latest_per_key, merge_upsert
 from eventlens.operators.scan import DEFAULT_ROWS_PER_CHUNK
+from eventlens.plans.outputs import with_side_output, written
 from eventlens.sources.tables import read_table
 from eventlens.sources.topics import RECORD_ID, distinct_records
 
@@ -139,18 +140,24 @@ def product_window_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_order_report(spark: SparkSession, root: str) -> DataFrame:
-    return late_orders(order_arrivals(_orders(spark, root)))
+    """Late orders, written to their own side table and read back."""
+    return written(spark, late_orders(order_arrivals(_orders(spark, root))), "late_orders")
 
 
 def order_routing(spark: SparkSession, root: str) -> DataFrame:
-    return order_routes(order_arrivals(_orders(spark, root))).select("recv_seq", "route")
+    """Every route of every order, written as one output folder per route name."""
+    routed = order_routes(order_arrivals(_orders(spark, root))).select("recv_seq", "route")
+    return written(spark, routed, "order_routes", partition_col="route")
 
 
 def decoded_order_table(spark: SparkSession, root: str) -> DataFrame:
-    """Orders decoded by the declared schema; undecodable ones are left out."""
-    dec = decoded_orders(_orders(spark, root))
-    return dec.filter(F.col("is_object") & F.col("ids_ok")).select(
+    """Orders decoded by the declared schema; undecodable ones go to a reject table."""
+    dec = decoded_orders(_orders(spark, root)).persist()
+    ok = F.col("is_object") & F.col("ids_ok")
+    good = dec.filter(ok).select(
         "recv_seq", "payTime", "orderId", "goodsId", "userId", "amount", "address")
+    return with_side_output(spark, good, dec.filter(~ok).select("recv_seq", "value"),
+                            "decoded_orders", source=dec)
 
 
 def order_event_times(spark: SparkSession, root: str) -> DataFrame:
@@ -180,8 +187,13 @@ def order_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_messages(spark: SparkSession, root: str, send_time: datetime | None = None) -> DataFrame:
-    """Keyless order messages restamped with the send clock (``orderId, value``)."""
+    """Keyless order messages restamped with the send clock, written to a topic folder.
+
+    Returns ``orderId, value`` as read back from the written messages.  With
+    a broker, :func:`eventlens.sinks.kafka.publish` sends the same rows.
+    """
     send = send_time or datetime.now(timezone.utc).replace(microsecond=0)
     dec = decoded_orders(_orders(spark, root)).filter(F.col("is_object") & F.col("ids_ok"))
-    return encode_orders(dec, restamp_pay_time(send)).select(
-        "orderId", F.col("json").alias("value"))
+    messages = encode_orders(dec, restamp_pay_time(send)).select(
+        "orderId", F.lit(None).cast("binary").alias("key"), F.col("json").alias("value"))
+    return written(spark, messages, "order_topic").select("orderId", "value")

@@ -68,9 +68,12 @@ def order_replay_collapse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return message_rejects_from(read_table(spark, root, "order_log"),
-                                read_table(spark, root, "case_log"),
-                                read_table(spark, root, "country_feed"))
+    """All rejects, written to the quarantine table (one folder per topic) and read back."""
+    from eventlens.plans.outputs import written
+    rejects = message_rejects_from(read_table(spark, root, "order_log"),
+                                   read_table(spark, root, "case_log"),
+                                   read_table(spark, root, "country_feed"))
+    return written(spark, rejects, "quarantine", partition_col="topic")
 
 
 def country_feed_rows(spark: SparkSession, root: str) -> DataFrame:
