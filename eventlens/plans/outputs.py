@@ -26,9 +26,8 @@ def with_side_output(spark: SparkSession, good: DataFrame, side: DataFrame,
     ``source``, when given, is the cached frame both were cut from; it is
     released once both tables are written.
     """
-    side_out = written(spark, side, f"{label}_side")
+    written(spark, side, f"{label}_side")
     good_out = written(spark, good, label)
     if source is not None:
         source.unpersist()
-    del side_out
     return good_out
