@@ -42,8 +42,9 @@ class LatestWinsTable:
             raise ValueError("delivery ids start at 1; version 0 is the initial table")
         stored = self._stored(delivery_id)
         applied = stored.select(*self.keys, F.col(APPLIED).alias(self.order))
+        # one row per updated key; cached because the merge and the marks both read it
         newer = newest_updates(applied, updates.select(*self.keys, self.order, *self.set_cols),
-                               self.keys, self.order)
+                               self.keys, self.order).persist()
         table_cols = [c for c in stored.columns if c != APPLIED]
         merged = merge_upsert(stored.drop(APPLIED), newer.drop(self.order) if
                               self.order not in self.set_cols else newer,
@@ -54,6 +55,7 @@ class LatestWinsTable:
                .withColumn(APPLIED, F.coalesce(F.col("_new_mark"), F.col(APPLIED)))
                .select(*table_cols, APPLIED))
         self.table.write(out, delivery_id)
+        newer.unpersist()
 
     def read(self) -> DataFrame:
         df = self.table.read()

@@ -41,17 +41,19 @@ APPLIED = T.StructType([T.StructField("city_code", T.StringType()),
                         T.StructField("window_end", T.TimestampType())])
 
 
-def apply_city_windows(docs: DataFrame, applied: DataFrame, windows: DataFrame,
+def newer_city_windows(applied: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per city, its latest window, kept only when it ends after the one already applied."""
+    return newest_updates(applied, windows.select("city_code", "window_end", "level", "timestamp"),
+                          ["city_code"], "window_end")
+
+
+def apply_city_windows(docs: DataFrame, applied: DataFrame, newer: DataFrame,
                        replace: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Documents and applied-window table after applying newer window results.
+    """Documents and applied-window table after applying the newer window results.
 
-    ``windows`` holds ``city_code, window_end, level, timestamp``; per city
-    only its latest window counts, and only when it ends after the window the
-    document already reflects.
+    ``newer`` comes from :func:`newer_city_windows`.  A partial update keeps
+    the documents' other fields; ``replace`` swaps whole documents.
     """
-    newer = newest_updates(applied, windows.select("city_code", "window_end", "level",
-                                                   "timestamp"),
-                           ["city_code"], "window_end")
     docs_after = merge_upsert(docs, newer, ["city_code"], ["level", "timestamp"], replace=replace)
     applied_after = (applied.join(newer.select("city_code"), ["city_code"], "left_anti")
                      .unionByName(newer.select("city_code", "window_end")))
@@ -76,9 +78,12 @@ class CityRiskJob:
         applied = self.state.read_before("applied", batch_id, APPLIED)
         rows = closed.select("city_code", "window_end", risk_level(F.col("total")).alias("level"),
                              F.col("last.timestamp").alias("timestamp"))
-        docs_after, applied_after = apply_city_windows(docs, applied, rows, self.replace)
+        # one row per updated city; cached because both tables below are built from it
+        newer = newer_city_windows(applied, rows).persist()
+        docs_after, applied_after = apply_city_windows(docs, applied, newer, self.replace)
         self.state.write("docs", docs_after, batch_id)
         self.state.write("applied", applied_after, batch_id)
+        newer.unpersist()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         offsets = self.state.read_before("offsets", batch_id, OFFSETS)
@@ -104,9 +109,10 @@ class CityRiskJob:
         fresh = ontime.groupBy("city_code", "window_start", "window_end").agg(
             F.sum("count").cast("long").alias("total"),
             F.max(F.struct(F.col("recv_seq"), F.col("timestamp"))).alias("last"))
+        # open windows after this batch; cached because emission and state both read it
         merged = (windows.unionByName(fresh)
                   .groupBy("city_code", "window_start", "window_end")
-                  .agg(F.sum("total").alias("total"), F.max("last").alias("last")))
+                  .agg(F.sum("total").alias("total"), F.max("last").alias("last"))).persist()
         batch_max = stats["m"]
         clock_after = max([c for c in (clock_before, batch_max) if c is not None], default=None)
         closed_flag = (F.lit(False) if clock_after is None else
@@ -117,6 +123,7 @@ class CityRiskJob:
         self.state.write("clock", self.spark.createDataFrame([(clock_after,)], CLOCK), batch_id)
         self.state.write("rejects", decoded.filter(~F.col("valid")).select(
             "recv_seq", F.col("reject").alias("reason"), "value"), batch_id)
+        merged.unpersist()
         decoded.unpersist()
 
     def finish(self) -> None:

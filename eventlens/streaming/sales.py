@@ -108,9 +108,11 @@ class ProductSalesJob:
                                              self.delay_ms))
         ontime = (arrivals.filter(F.col("valid") & ~F.col("late"))
                   .groupBy("goodsId", "window_start").agg(F.sum("amount").alias("amount")))
+        # open windows after this batch; cached because emission and state both read it
         merged = (windows.unionByName(ontime.select("goodsId", "window_start",
                                                     F.col("amount").cast("decimal(33,10)")))
-                  .groupBy("goodsId", "window_start").agg(F.sum("amount").alias("amount")))
+                  .groupBy("goodsId", "window_start").agg(F.sum("amount").alias("amount"))
+                  ).persist()
         batch_max = stats["m"]
         clock_after = max([c for c in (clock_before, batch_max) if c is not None], default=None)
 
@@ -125,6 +127,7 @@ class ProductSalesJob:
         self.state.write("clock", self.spark.createDataFrame([(clock_after,)], CLOCK), batch_id)
         self.state.write("rejects", decoded.filter(~F.col("valid")).select(
             "recv_seq", F.col("reject").alias("reason"), "value"), batch_id)
+        merged.unpersist()
         decoded.unpersist()
 
     def finish(self) -> None:
