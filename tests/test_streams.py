@@ -61,3 +61,34 @@ def test_topic_ingest_lands_each_record_once_across_restarts(spark, data_root):
     want = spark.read.parquet(f"{sf}/case_log.parquet").dropDuplicates(
         ["topic_partition", "partition_offset"])
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_replayed_micro_batch_changes_nothing(spark, data_root):
+    """Delivering the same micro-batch twice (a foreachBatch retry) gives the same table."""
+    sf = os.path.join(data_root, "sf0.001")
+    want = _rows(orders.product_sales(spark, sf))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    job = ProductSalesJob(spark, work, spark.read.parquet(f"{sf}/goods_sale_current.parquet"))
+    batch = spark.read.parquet(f"{sf}/order_log.parquet")
+    job.process(batch, 0)
+    job.process(batch, 0)  # retried batch id
+    job.process(batch, 1)  # the same records delivered again as a new batch
+    job.finish()
+    assert _rows(job.sales_table()) == want
+
+
+def test_country_copy_appends_each_message_once(spark, data_root):
+    from eventlens.plans.topics import country_rows
+    from eventlens.sources.topics import FEED_SCHEMA
+    from eventlens.streaming.copy import CountryFeedCopy, run_country_copy
+    sf = os.path.join(data_root, "odd")
+    src = split_by_arrival(spark, f"{sf}/country_feed.parquet", "country_feed", 3)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+              .parquet(src))
+    for _ in range(2):  # the second run resumes and must append nothing
+        job = CountryFeedCopy(spark, work)
+        run_country_copy(stream, job, f"{work}/ckpt")
+    want = country_rows(spark.read.parquet(f"{sf}/country_feed.parquet")).select(
+        "country_id", "country_msg")
+    assert _rows(job.rows()) == _rows(want)
