@@ -24,7 +24,7 @@ def arrival_clock(df: DataFrame, event_time: Column, order: str = "recv_seq",
     return keyed_scan(df.withColumn("_event_time", event_time), [], order,
                       [Scan(out, "max", F.col("_event_time"), inclusive=False)],
                       rows_per_chunk=rows_per_chunk, dedup_on=dedup_on,
-                      bounds=bounds).drop("_event_time")
+                      bounds=bounds, materialize=True).drop("_event_time")
 
 
 def window_start(ts: Column, size_ms: int) -> Column:

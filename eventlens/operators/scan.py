@@ -126,7 +126,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                bounds: tuple[int | None, int | None, int] | None = None,
                dedup_on: list[str] | None = None,
-               tiebreak: list[str] | None = None) -> DataFrame:
+               tiebreak: list[str] | None = None,
+               materialize: bool = False) -> DataFrame:
     """Add one column per :class:`Scan`, computed over each key's rows in ``order``.
 
     ``order`` must be an integral column; rows with equal ``order`` are put
@@ -134,6 +135,13 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
     table.  ``dedup_on`` drops repeated copies of a row (equal in those
     columns) inside the same shuffle.  ``bounds`` (min, max, count of the
     order column) may be passed to skip the sizing job.
+
+    When the scan spans several ranges, the range summaries are a second
+    consumer of the input.  With ``materialize`` the locally scanned rows are
+    checkpointed once (to the session's checkpoint folder) and both consumers
+    read that copy - worth it when the input is expensive to recompute, such
+    as freshly decoded JSON; otherwise the summaries re-read the input, which
+    only needs the key, order and scanned columns.
     """
     lo, hi, n = bounds if bounds is not None else order_bounds(df, order)
     if lo is None or n == 0:
@@ -163,6 +171,9 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
     for s in scans:
         local = local.withColumn(f"_local_{s.name}", _local(s, window))
 
+    if not single and materialize:
+        local = local.checkpoint(eager=True)
+        base = local
     if single:
         out = local
         for s in scans:

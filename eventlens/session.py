@@ -58,9 +58,13 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Add a zip of this package to the session's Python path (once per application)."""
+    """Add a zip of this package to the session's Python path (once per application).
+
+    Only in local mode: on a cluster the package is deployed with the job
+    (``spark-submit --py-files``), not built on the driver at run time.
+    """
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = new_work_dir(spark, "pyfiles")
