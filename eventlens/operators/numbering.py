@@ -7,23 +7,33 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.joins import lookup_join
 
+PREFIX_CHARS = 2
 
-def number_rows(df: DataFrame, group_col: str, order_cols: list[str], out: str = "id") -> DataFrame:
-    """``out`` = 1..n over ``df`` sorted by ``group_col`` then ``order_cols``.
+
+def number_rows(df: DataFrame, group_col: str, order_cols: list[str], out: str = "id",
+                prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """``out`` = 1..n over ``df`` sorted by ``group_col`` then ``order_cols`` (strings compare
+    by code point).
 
     A window ordered over the whole table would sort everything in one task.
-    Instead each group is numbered on its own (``row_number`` per group, in
-    parallel across groups) and shifted by the number of rows in all smaller
-    groups; those offsets come from a per-group count table, which has one
-    row per group and is joined back after a size check.
+    Rows are instead cut into buckets that keep the sort order: the group
+    value plus the first ``prefix_chars`` characters of the first order
+    column (truncating a string never reverses two strings' order).  Each
+    bucket is numbered on its own, in parallel, and shifted by the number of
+    rows in all smaller buckets; those offsets come from a per-bucket count
+    table, joined back after a size check.  A group with many distinct values
+    is thus spread over many buckets instead of one task.
     """
-    sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_size"))
+    first = order_cols[0]
+    bucket = F.substring(F.col(first), 1, prefix_chars) if prefix_chars else F.lit("")
+    keyed = df.withColumn("_bucket", bucket)
+    sizes = keyed.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        group_col,
-        F.coalesce(F.sum("_size").over(Window.orderBy(group_col).rowsBetween(
+        group_col, "_bucket",
+        F.coalesce(F.sum("_size").over(Window.orderBy(group_col, "_bucket").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    local = df.withColumn("_rn", F.row_number().over(
-        Window.partitionBy(group_col).orderBy(*order_cols)))
-    numbered = lookup_join(local, offsets, [group_col], "inner")
+    local = keyed.withColumn("_rn", F.row_number().over(
+        Window.partitionBy(group_col, "_bucket").orderBy(*order_cols)))
+    numbered = lookup_join(local, offsets, [group_col, "_bucket"], "inner")
     return numbered.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("int")).drop(
-        "_offset", "_rn")
+        "_offset", "_rn", "_bucket")

@@ -93,3 +93,17 @@ def test_global_scan_last_and_prev(spark):
         last = max((j * 2 for j in range(i + 1) if j % 3 == 0), default=None)
         mx = max((j * 2 for j in range(i) if j % 3 == 0), default=None)
         assert got[i] == (last, i - 1 if i else None, mx)
+
+
+def test_number_rows_matches_a_global_sort(spark):
+    from eventlens.operators.numbering import number_rows
+    # made-up country/area names, including empty, one-letter, CJK and spaced values
+    rows = [("china", "shenzhen"), ("china", "beijing"), ("brazil", "rio"), ("china", ""),
+            ("china", "s"), ("china", "sz"), ("brazil", "Rio "), ("日本", "東京"), ("china", "深圳"),
+            ("a", "b")]
+    df = spark.createDataFrame(rows, "country string, area string")
+    for prefix in (0, 1, 2):
+        got = {(r["country"], r["area"]): r["id"] for r in
+               number_rows(df, "country", ["area"], prefix_chars=prefix).collect()}
+        ordered = sorted(rows, key=lambda r: (r[0].encode(), r[1].encode()))
+        assert got == {r: i + 1 for i, r in enumerate(ordered)}
