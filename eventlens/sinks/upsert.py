@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.latest import merge_upsert, newest_updates
+from eventlens.operators.latest import latest_per_key
 from eventlens.sinks.files import VersionedTable
 
 APPLIED = "_applied_order"
@@ -37,25 +37,41 @@ class LatestWinsTable:
         return self.table.read(older[-1])
 
     def apply(self, updates: DataFrame, delivery_id: int) -> None:
-        """Upsert one delivered micro-batch (``keys``, ``order`` and ``set_cols`` columns)."""
+        """Upsert one delivered micro-batch (``keys``, ``order`` and ``set_cols`` columns).
+
+        The batch is reduced to its newest row per key, then merged with the
+        stored table in a single full outer join: a key takes the update only
+        when the update is newer than the order already applied to it.
+        """
         if delivery_id < 1:
             raise ValueError("delivery ids start at 1; version 0 is the initial table")
         stored = self._stored(delivery_id)
-        applied = stored.select(*self.keys, F.col(APPLIED).alias(self.order))
-        # one row per updated key; cached because the merge and the marks both read it
-        newer = newest_updates(applied, updates.select(*self.keys, self.order, *self.set_cols),
-                               self.keys, self.order).persist()
-        table_cols = [c for c in stored.columns if c != APPLIED]
-        merged = merge_upsert(stored.drop(APPLIED), newer.drop(self.order) if
-                              self.order not in self.set_cols else newer,
-                              self.keys, self.set_cols, replace=self.replace)
-        marks = newer.select(*self.keys, F.col(self.order).cast("timestamp").alias("_new_mark"))
-        out = (merged.join(stored.select(*self.keys, APPLIED), self.keys, "left")
-               .join(marks, self.keys, "left")
-               .withColumn(APPLIED, F.coalesce(F.col("_new_mark"), F.col(APPLIED)))
-               .select(*table_cols, APPLIED))
-        self.table.write(out, delivery_id)
-        newer.unpersist()
+        value_cols = [c for c in self.set_cols if c != self.order]
+        latest = latest_per_key(updates, self.keys, self.order, value_cols)
+        incoming = latest.select(*self.keys, F.col(self.order).alias("_u_order"),
+                                 *[F.col(c).alias(f"_u_{c}") for c in value_cols])
+        joined = stored.join(incoming, self.keys, "full_outer")
+        take = F.col("_u_order").isNotNull() & (
+            F.col(APPLIED).isNull() | (F.col("_u_order") > F.col(APPLIED)))
+        out = []
+        for c in stored.columns:
+            if c in self.keys:
+                out.append(F.col(c))
+            elif c == APPLIED:
+                out.append(F.when(take, F.col("_u_order").cast("timestamp"))
+                           .otherwise(F.col(APPLIED)).alias(APPLIED))
+            elif c == self.order and c in self.set_cols:
+                out.append(F.when(take, F.col("_u_order")).otherwise(F.col(c))
+                           .cast(stored.schema[c].dataType).alias(c))
+            elif c in value_cols:
+                out.append(F.when(take, F.col(f"_u_{c}")).otherwise(F.col(c))
+                           .cast(stored.schema[c].dataType).alias(c))
+            elif self.replace:
+                out.append(F.when(take, F.lit(None)).otherwise(F.col(c))
+                           .cast(stored.schema[c].dataType).alias(c))
+            else:
+                out.append(F.col(c))
+        self.table.write(joined.select(*out), delivery_id)
 
     def read(self) -> DataFrame:
         df = self.table.read()
