@@ -92,3 +92,17 @@ def test_country_copy_appends_each_message_once(spark, data_root):
     want = country_rows(spark.read.parquet(f"{sf}/country_feed.parquet")).select(
         "country_id", "country_msg")
     assert _rows(job.rows()) == _rows(want)
+
+
+def test_log_landing_stream_resumes_without_repeats(spark, data_root):
+    from eventlens.plans.logs import landing_rows, read_landing
+    from eventlens.streaming.ingest import land_available
+    sf = os.path.join(data_root, "odd")
+    table = spark.read.parquet(f"{sf}/app_log.parquet")
+    src = split_by_arrival(spark, f"{sf}/app_log.parquet", "app_log", 3, order="line_id")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for _ in range(2):  # a restart finds nothing new to land
+        land_available(spark, src, f"{work}/landing", f"{work}/ckpt", table.schema)
+    got = read_landing(spark, f"{work}/landing").select(
+        "line_id", "partdate", "date", "country", "area", "line")
+    assert _rows(got) == _rows(landing_rows(table))
