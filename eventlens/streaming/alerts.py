@@ -8,7 +8,7 @@ pending timer becomes the group's timeout, so silent keys still fire:
 
 * event time: the timeout fires when the watermark passes it;
 * processing time: row times are the wall clock at processing, and timeouts
-  fire by the clock, as in the original demos (results depend on timing).
+  fire by the clock (results depend on timing).
 
 Repeated copies of a row are removed with ``dropDuplicatesWithinWatermark``
 (copies carry the same event time).

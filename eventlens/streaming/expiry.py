@@ -1,4 +1,4 @@
-"""Running totals whose state expires by processing time (the original state TTL).
+"""Running totals whose state expires by processing time (a processing-time state TTL).
 
 Each key keeps ``(total, last_write_ms)``; when a key's next rows arrive more
 than ``ttl_ms`` of wall-clock time after its last write, the stored total is

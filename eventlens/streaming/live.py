@@ -1,7 +1,7 @@
-"""The city risk stream with a wall-clock watermark, as the original job ran it.
+"""The city risk stream with a wall-clock watermark.
 
-The original job's watermark was the system clock minus three seconds, so
-windows closed even when the topic went idle.  Spark's watermark follows the
+Here the watermark is the system clock minus three seconds, so windows close
+even when the topic goes idle.  Spark's watermark follows the
 greatest event time seen, so a ``rate`` source is unioned in as a heartbeat:
 its rows carry the current time, which keeps the watermark at "now minus
 three seconds".  Heartbeat rows form their own (NULL city) windows and are
