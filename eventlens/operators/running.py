@@ -154,3 +154,35 @@ def running_risk_level(df: DataFrame, key: str = "area_key", value: str = "delta
     """Running total and the risk level of that total, for every row."""
     return running_sum(df, key, value, order, rows_per_chunk=rows_per_chunk).withColumn(
         "level", risk_level(F.col("total")))
+
+
+def running_fold(df: DataFrame, fn, key: str = "area_key", value: str = "delta",
+                 order: str = "seq", out: str = "value", out_type: str = "long") -> DataFrame:
+    """Fold each key's values with any Python binary function ``fn(acc, value)``.
+
+    The slow path for folds that are not associative built-ins (use
+    :func:`running_reduce` for those): rows are hash-partitioned by key,
+    sorted by arrival inside each partition and folded in ``mapInPandas``,
+    carrying a key's value across Arrow batches.  Each key is folded in one
+    task, in order.
+    """
+    import pandas as pd
+
+    src = clean_changes(df, key, value).select(order, key, value).dropDuplicates([order])
+    ordered = src.repartition(key).sortWithinPartitions(key, order)
+    schema = f"{order} long, {key} string, {out} {out_type}"
+
+    def run(batches):
+        current, acc = None, None
+        for pdf in batches:
+            seqs, keys, values, outs = (pdf[order].tolist(), pdf[key].tolist(),
+                                        pdf[value].tolist(), [])
+            for k, v in zip(keys, values):
+                if k != current:
+                    current, acc = k, v
+                else:
+                    acc = fn(acc, v)
+                outs.append(acc)
+            yield pd.DataFrame({order: seqs, key: keys, out: outs})
+
+    return ordered.mapInPandas(run, schema)

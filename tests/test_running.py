@@ -107,3 +107,13 @@ def test_number_rows_matches_a_global_sort(spark):
                number_rows(df, "country", ["area"], prefix_chars=prefix).collect()}
         ordered = sorted(rows, key=lambda r: (r[0].encode(), r[1].encode()))
         assert got == {r: i + 1 for i, r in enumerate(ordered)}
+
+
+def test_python_fold_matches_builtin_reduce(spark):
+    rows = _rows(n=120)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["seq"]: r["value"] for r in R.running_fold(df, lambda a, b: a + b).collect()}
+    want = {r["seq"]: r["value"] for r in R.running_reduce(df, op="sum").collect()}
+    assert got == want
+    got = {r["seq"]: r["value"] for r in R.running_fold(df, max).collect()}
+    assert got == {r["seq"]: r["value"] for r in R.running_reduce(df, op="max").collect()}
