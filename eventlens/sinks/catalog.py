@@ -22,12 +22,18 @@ def create_partitioned_table(spark: SparkSession, name: str, schema: T.StructTyp
 
 
 def register_partitions(spark: SparkSession, name: str, partition_col: str,
-                        values: list[str], location: str) -> list[str]:
-    """Add each listed partition unless already present; repeating it changes nothing."""
-    done = []
-    for value in dict.fromkeys(values):
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION "
-                  f"(`{partition_col}` = '{_quote(value)}') "
-                  f"LOCATION '{_quote(location.rstrip('/'))}/{partition_col}={_quote(value)}'")
-        done.append(value)
-    return done
+                        values: list[str], location: str, per_statement: int = 500) -> list[str]:
+    """Add each listed partition unless already present; repeating it changes nothing.
+
+    Partitions are added in statements of up to ``per_statement`` partitions,
+    so registering a long history costs few catalog round trips.
+    """
+    wanted = list(dict.fromkeys(values))
+    root = _quote(location.rstrip("/"))
+    for i in range(0, len(wanted), per_statement):
+        specs = " ".join(
+            f"PARTITION (`{partition_col}` = '{_quote(v)}') "
+            f"LOCATION '{root}/{partition_col}={_quote(v)}'"
+            for v in wanted[i:i + per_statement])
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+    return wanted
