@@ -20,7 +20,9 @@ def release_full_groups(df: DataFrame, shard: str, order: str = "seq", n: int =
     """Rows of complete groups, with ``group_no``; repeated copies (equal ``order``) count once."""
     numbered = keyed_scan(df, [shard], order, [Scan("_number", "count", F.lit(1))],
                           rows_per_chunk=rows_per_chunk, dedup_on=[order])
-    totals = numbered.groupBy(shard).agg(F.max("_number").alias("_rows"))
+    # rows per shard straight from the input (a distinct count aggregates in
+    # parallel), so the numbering scan is not run a second time
+    totals = df.groupBy(shard).agg(F.count_distinct(order).alias("_rows"))
     grouped = numbered.withColumn("group_no", F.floor((F.col("_number") - 1) / n) + 1)
     joined = lookup_join(grouped, totals, [shard], "inner")
     return (joined.filter(F.col("group_no") <= F.floor(F.col("_rows") / n))
