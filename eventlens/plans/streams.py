@@ -85,13 +85,18 @@ def country_feed_copy(spark: SparkSession, root: str) -> DataFrame:
     return job.rows()
 
 
-def city_risk_wall_clock_live(spark: SparkSession, root: str, seconds: float = 15.0) -> DataFrame:
-    """Run the wall-clock city risk stream for a while and return the documents."""
+def city_risk_wall_clock_live(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
+    """Run the wall-clock city risk stream for a few micro-batches and return the documents.
+
+    The first batch takes in the topic; the heartbeat then moves the
+    watermark to the wall clock, which closes the topic's windows in the
+    following batches.
+    """
     from eventlens.streaming.live import LiveCityRisk, heartbeat, live_windows
-    from eventlens.streaming.runner import run_for
+    from eventlens.streaming.runner import run_batches
     work = new_work_dir(spark, "live-risk")
     job = LiveCityRisk(spark, work, read_table(spark, root, "city_risk_docs"))
     windows = live_windows(read_topic_stream(spark, root, "case_log"), heartbeat(spark))
-    run_for(windows.writeStream.outputMode("append").foreachBatch(job.process),
-            f"{work}/checkpoint", seconds=seconds)
+    run_batches(windows.writeStream.outputMode("append").foreachBatch(job.process),
+                f"{work}/checkpoint", batches=batches)
     return job.documents()

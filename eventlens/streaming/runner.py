@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -45,3 +47,27 @@ def run_for(writer: DataStreamWriter, checkpoint: str, seconds: float,
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
 
+
+
+def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int,
+                max_seconds: float = 60.0, interval: str = "1 second") -> StreamingQuery:
+    """Run ``writer`` on a processing-time trigger until ``batches`` micro-batches completed.
+
+    For streams fed by an endless source (a heartbeat): once the data of
+    interest is in, a couple of further batches let the watermark close its
+    windows.  ``max_seconds`` bounds the run.
+    """
+    query = (writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval)
+             .start())
+    deadline = time.time() + max_seconds
+    try:
+        while time.time() < deadline and query.isActive:
+            if len(query.recentProgress) >= batches:
+                break
+            time.sleep(0.25)
+    finally:
+        if query.isActive:
+            query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return query
