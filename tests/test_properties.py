@@ -48,3 +48,29 @@ def test_skyline_matches_pairwise_definition(spark, points, chunk):
     want = {p[0] for p in valid
             if not any(q[0] != p[0] and q[1] >= p[1] and q[2] >= p[2] for q in valid)}
     assert got == want
+
+
+events_strategy = st.lists(
+    st.tuples(st.booleans(), st.sampled_from(["SZ", "BJ", "sz"]), st.integers(0, 99)),
+    min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(events=events_strategy, chunk=st.sampled_from([2, 7, 1000]))
+def test_as_of_enrichment_matches_replay(spark, events, chunk):
+    from eventlens.operators.rules import enrich_as_of
+    facts, rules = [], []
+    for seq, (is_rule, key, v) in enumerate(events, start=1):
+        (rules if is_rule else facts).append((seq, key, v, 0))
+    if not facts:
+        return
+    fdf = spark.createDataFrame(facts, "seq long, area_key string, delta int, ts_ms long")
+    rdf = spark.createDataFrame(rules, "seq long, area_key string, code int, ts_ms long")
+    got = {r["seq"]: r["code"] for r in enrich_as_of(fdf, rdf, rows_per_chunk=chunk).collect()}
+    table, want = {}, {}
+    for seq, (is_rule, key, v) in enumerate(events, start=1):
+        if is_rule:
+            table[key] = 8 if key == "BJ" else v
+        else:
+            want[seq] = table.get(key)
+    assert got == want
