@@ -70,19 +70,6 @@ def field_decimal(parsed: Column, field: str, precision: int = 23, scale: int =
                            F.lit(f"decimal({precision},{scale})"))
 
 
-def strict_integer(parsed: Column, field: str, sql_type: str = "bigint") -> tuple[Column, Column]:
-    """A JSON integer or a string holding only an integer.
-
-    Returns ``(value, ok)``: ``value`` is the integer or NULL; ``ok`` is False
-    when the field holds anything else (a fraction, a word, a boolean, an
-    out-of-range number).  Missing and JSON null give ``value`` NULL, ``ok`` True.
-    """
-    text = field_text(parsed, field)
-    value = text.try_cast(sql_type)
-    ok = text.isNull() | (text.rlike(INTEGER_TEXT) & value.isNotNull())
-    return F.when(ok, value), ok
-
-
 def lenient_integer_of(value: Column, sql_type: str = "bigint") -> Column:
     """:func:`lenient_integer` for a value already extracted as a VARIANT."""
     kind = F.call_function("schema_of_variant", value)

@@ -32,10 +32,14 @@ def _strict_ints(df: DataFrame, fields: dict[str, str]) -> DataFrame:
     """For each field: ``_t_<f>`` text, ``<f>`` typed value (NULL if bad), ``_ok_<f>``."""
     p = F.col("_json")
     df = df.withColumns({f"_t_{f}": F.when(F.col("_obj"), J.field_text(p, f)) for f in fields})
+    # a JSON number counts only when written as an integer (1.0 and 1e2 do not)
+    df = df.withColumns({f"_k_{f}": F.when(F.col(f"_t_{f}").isNotNull(), J.field_type(p, f))
+                         for f in fields})
     df = df.withColumns({f"_v_{f}": F.col(f"_t_{f}").try_cast(t) for f, t in fields.items()})
-    oks = {f"_ok_{f}": F.col(f"_t_{f}").isNull() | (F.col(f"_t_{f}").rlike(J.INTEGER_TEXT)
-                                                     & F.col(f"_v_{f}").isNotNull())
-           for f in fields}
+    oks = {f"_ok_{f}": F.col(f"_t_{f}").isNull() | (
+        F.col(f"_k_{f}").isin("BIGINT", "STRING") & F.col(f"_t_{f}").rlike(J.INTEGER_TEXT)
+        & F.col(f"_v_{f}").isNotNull())
+        for f in fields}
     df = df.withColumns(oks)
     return df.withColumns({f: F.when(F.col(f"_ok_{f}"), F.col(f"_v_{f}")) for f in fields})
 
