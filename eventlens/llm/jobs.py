@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import embeddings, packing, sharding, simhash
+from eventlens.llm import embeddings, language, lines, packing, pieces, quality, repeats, sharding, simhash, toxicity
+from eventlens.llm.tables import held_out
 from eventlens.session import prepare
 
 SHARDS = 40
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +55,48 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.token_pieces(table(spark, root, "documents"), tokenizer_path(WORD_VOCABULARY))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.packed(digests, ["doc_id", "start", "ids_crc32"])
+
+
+def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines that ten or more sources share, and how many were cut."""
+    found = lines.without_boilerplate(table(spark, root, "documents"))
+    return found.select("doc_id", "source", "text", "lines_removed")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text measures and whether it is good enough to keep."""
+    return quality.judged(table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score, and whether it was kept out of training."""
+    docs = table(spark, root, "documents")
+    found = toxicity.scored(docs, toxicity.learned(docs, table(spark, root, "labels")))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language and its spans, and whether it was kept out of training."""
+    docs = table(spark, root, "documents")
+    found = language.language_of(F.col("text"), language.learned(docs))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", "found.*")
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SentencePiece ids, and the checksum of the text that they decode to."""
+    model = tokenizer_path(PIECE_MODEL)
+    found = pieces.encoded(table(spark, root, "documents"), model)
+    text = F.crc32(pieces.decoded(F.col("ids"), model).cast("binary"))
+    return found.select("doc_id", F.size("ids").alias("n_ids"), text.alias("decoded_crc32"), "ids")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once all passages of 400 bytes that recur anywhere are gone."""
+    found = repeats.without_repeats(table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.llm.tables import numbered, unused
+from eventlens.llm.tables import numbered, stored, unused
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -156,8 +156,11 @@ def packed(pieces: DataFrame, keys: list[str], length_col: str = "length",
     Columns called sequence_id or offset are replaced; an empty table gives an empty one.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    falling, rank, place = (unused(pieces, n) for n in ("falling", "rank", "place"))
-    table = numbered(pieces.withColumn(falling, -F.col(length_col)), [falling, *keys], rank)
+    row, falling, rank = (unused(pieces, n) for n in ("row", "falling", "rank"))
+    pieces = stored(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
+    # only lengths and keys are sorted; the ids join them again at the end
+    slim = pieces.select(row, *dict.fromkeys([length_col, *keys]), (-F.col(length_col)).alias(falling))
+    table = numbered(slim, [falling, *keys], rank)
     sizes = table.groupBy(length_col).count().collect()  # at most one row per length
     steps = shortest_pack_first({r[0]: r[1] for r in sizes}, most)
 
@@ -168,5 +171,5 @@ def packed(pieces: DataFrame, keys: list[str], length_col: str = "length",
         return pd.DataFrame({"sequence_id": sequence + (r - first) // per,
                              "offset": offset + (r - first) % per * length})
 
-    return (table.withColumn(place, where(rank))
-            .select("*", f"{place}.sequence_id", f"{place}.offset").drop(place, rank, falling))
+    places = table.select(row, where(rank).alias("place")).select(row, "place.sequence_id", "place.offset")
+    return pieces.join(places, row).drop(row)
