@@ -2,8 +2,9 @@
 
 A message is parsed once into a VARIANT (``try_parse_json``); fields are then
 read from the binary variant without re-parsing the text.  A message counts as
-a JSON object only when it parses and its trimmed text starts with ``{`` and
-ends with ``}`` (the parser alone would accept trailing text after the object).
+a JSON object only when it parses, its trimmed text starts with ``{`` and ends
+with ``}``, and it still parses as the only element of an array and as a field: the
+parser alone would accept further text after the object.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse(text: Column) -> Column:
@@ -22,9 +24,12 @@ def parse(text: Column) -> Column:
 def is_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object (never NULL)."""
     stripped = F.btrim(text, F.lit(" \t\n\r"))
-    return F.coalesce(
-        parsed.isNotNull() & stripped.startswith("{") & stripped.endswith("}"),
-        F.lit(False))
+    listed = parse(F.concat(F.lit("["), text, F.lit("]")))
+    second = F.call_function("try_variant_get", listed, F.lit("$[1]"), F.lit("variant"))
+    alone = (listed.isNotNull() & second.isNull()
+             & parse(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull())
+    braced = parsed.isNotNull() & stripped.startswith("{") & stripped.endswith("}")
+    return F.coalesce(F.when(braced, alone), F.lit(False))
 
 
 def path(field: str) -> str:
@@ -71,36 +76,20 @@ def field_decimal(parsed: Column, field: str, precision: int = 23, scale: int =
 
 
 def lenient_integer_of(value: Column, sql_type: str = "bigint") -> Column:
-    """:func:`lenient_integer` for a value already extracted as a VARIANT."""
-    kind = F.call_function("schema_of_variant", value)
-    text = F.call_function("try_variant_get", value, F.lit("$"), F.lit("string"))
-    as_number = F.call_function("try_variant_get", value, F.lit("$"), F.lit(sql_type))
-    from_text = text.try_cast("double")
-    finite = from_text.isNotNull() & ~F.isnan(from_text) & (F.abs(from_text) < F.lit(9.2e18))
-    coerced = (
-        F.when(kind == "BOOLEAN", F.when(text == "true", F.lit(1)).otherwise(F.lit(0)).cast(sql_type))
-        .when(kind == "STRING", F.when(finite, from_text).try_cast(sql_type))
-        .when(kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), as_number)
-    )
-    return F.when(value.isNotNull(), F.coalesce(coerced, F.lit(0).cast(sql_type)))
-
-
-def lenient_integer(parsed: Column, field: str, sql_type: str = "bigint") -> Column:
-    """Coerce a field to an integer the way a forgiving JSON reader does.
+    """Coerce a VARIANT to an integer the way a forgiving JSON reader does.
 
     A number gives its integer part; a string holding a number gives that
     number's integer part; ``true`` is 1 and ``false`` 0; JSON null, other
     text, objects and arrays give 0.  Missing fields give NULL (callers reject).
     """
-    kind = field_type(parsed, field)
-    text = field_text(parsed, field)
-    as_number = F.call_function("try_variant_get", parsed, F.lit(path(field)), F.lit(sql_type))
-    from_text = text.try_cast("double")
-    finite = from_text.isNotNull() & ~F.isnan(from_text) & (F.abs(from_text) < F.lit(9.2e18))
-    from_text_int = F.when(finite, from_text).try_cast(sql_type)
+    kind = F.call_function("schema_of_variant", value)
+    text = F.call_function("try_variant_get", value, F.lit("$"), F.lit("string"))
+    as_number = F.call_function("try_variant_get", value, F.lit("$"), F.lit(sql_type))
+    # through a decimal, which holds every long exactly
+    from_text = F.when(text.rlike(NUMBER_TEXT), text.try_cast("decimal(38,18)"))
     coerced = (
         F.when(kind == "BOOLEAN", F.when(text == "true", F.lit(1)).otherwise(F.lit(0)).cast(sql_type))
-        .when(kind == "STRING", from_text_int)
+        .when(kind == "STRING", from_text.try_cast(sql_type))
         .when(kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), as_number)
     )
-    return F.when(kind.isNotNull(), F.coalesce(coerced, F.lit(0).cast(sql_type)))
+    return F.when(value.isNotNull(), F.coalesce(coerced, F.lit(0).cast(sql_type)))

@@ -106,7 +106,8 @@ def _carry(kind: str, col: Column, frame) -> Column:
         return F.min(col).over(frame)
     if kind == "max":
         return F.max(col).over(frame)
-    return F.last(col, ignorenulls=True).over(frame)
+    # the row before a range may hold a NULL, which counts for prev
+    return F.last(col, ignorenulls=kind == "last").over(frame)
 
 
 def _combine(scan: Scan, local: Column, carry: Column, first_in_chunk: Column) -> Column:
@@ -145,10 +146,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
     """
     lo, hi, n = bounds if bounds is not None else order_bounds(df, order)
     if lo is None or n == 0:
-        out = df
-        for s in scans:
-            out = out.withColumn(s.name, F.lit(None))
-        return out
+        lo, hi, n = 0, 0, 0  # one empty range, so that the columns get their types
     chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
     if not keys and n >= MIN_ROWS_TO_SPLIT:
         # a scan with no key would otherwise run in one task: use every core

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table
-from eventlens.sources.topics import read_topic_stream
+from eventlens.sources.topics import read_topic_stream, stream_path
 
 
 def product_sales_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -35,21 +35,20 @@ def city_risk_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def _deltas_stream(spark: SparkSession, root: str) -> DataFrame:
     schema = read_table(spark, root, "area_deltas").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", "area_deltas.parquet").parquet(
-        root)
+    return spark.readStream.schema(schema).parquet(stream_path(root, "area_deltas"))
 
 
 def _alerts_by_processing_time(spark: SparkSession, root: str, kind: str) -> DataFrame:
     from eventlens.streaming.alerts import alert_stream
-    from eventlens.streaming.runner import run_for
+    from eventlens.streaming.runner import run_until_quiet
     threshold = 3 if kind == "sustained" else 100
     hold_ms = 10_000
     work = new_work_dir(spark, f"{kind}-alerts")
     out = alert_stream(_deltas_stream(spark, root), kind, threshold, hold_ms,
                        processing_time=True)
-    # long enough for every timer set while the input is consumed to come due
-    run_for(out.writeStream.format("parquet").option("path", f"{work}/alerts"),
-            f"{work}/checkpoint", seconds=hold_ms / 1000 + 8)
+    # every timer set by the last rows comes due within the hold time
+    run_until_quiet(out.writeStream.format("parquet").option("path", f"{work}/alerts"),
+            f"{work}/checkpoint", quiet_s=hold_ms / 1000 + 2)
     return spark.read.schema("area_key string, alert_ms long").parquet(f"{work}/alerts")
 
 
@@ -85,18 +84,18 @@ def country_feed_copy(spark: SparkSession, root: str) -> DataFrame:
     return job.rows()
 
 
-def city_risk_wall_clock_live(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
-    """Run the wall-clock city risk stream for a few micro-batches and return the documents.
+def city_risk_wall_clock_live(spark: SparkSession, root: str) -> DataFrame:
+    """Run the wall-clock city risk stream until the topic's windows are closed; return the documents.
 
     The first batch takes in the topic; the heartbeat then moves the
     watermark to the wall clock, which closes the topic's windows in the
     following batches.
     """
     from eventlens.streaming.live import LiveCityRisk, heartbeat, live_windows
-    from eventlens.streaming.runner import run_batches
+    from eventlens.streaming.runner import run_until_quiet
     work = new_work_dir(spark, "live-risk")
     job = LiveCityRisk(spark, work, read_table(spark, root, "city_risk_docs"))
     windows = live_windows(read_topic_stream(spark, root, "case_log"), heartbeat(spark))
-    run_batches(windows.writeStream.outputMode("append").foreachBatch(job.process),
-                f"{work}/checkpoint", batches=batches)
+    run_until_quiet(windows.writeStream.outputMode("append").foreachBatch(job.process),
+                f"{work}/checkpoint")
     return job.documents()

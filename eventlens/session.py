@@ -83,6 +83,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     conf_value = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not conf_value:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that driver and executors share")
         conf_value = tempfile.mkdtemp(prefix="eventlens-")
     sc.setCheckpointDir(conf_value)
     return (sc.getCheckpointDir() or conf_value).rstrip("/")

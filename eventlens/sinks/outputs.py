@@ -1,4 +1,4 @@
-"""Other sinks: named outputs per route, exactly-once appends to files, console."""
+"""Other sinks: exactly-once appends to files, console."""
 
 from __future__ import annotations
 
@@ -7,12 +7,6 @@ from pyspark.sql import DataFrame
 from eventlens.sinks.files import VersionedTable
 
 
-def write_routes(routed: DataFrame, path: str, route_col: str = "route") -> None:
-    """One output folder per route name (``<path>/route=<name>``), replaced as a whole."""
-    (routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(route_col).parquet(path))
-
-
 class AppendOnceTable:
     """Appends micro-batches so that a replayed batch id replaces, not repeats, its rows.
 
@@ -27,8 +21,9 @@ class AppendOnceTable:
     def append(self, df: DataFrame, batch_id: int) -> None:
         self.batches.write(df, batch_id)
 
-    def read(self, schema) -> DataFrame:
-        paths = [self.batches.path(v) for v in self.batches.versions()]
+    def read(self, schema, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches ``before`` a batch id."""
+        paths = [self.batches.path(v) for v in self.batches.versions() if before is None or v < before]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

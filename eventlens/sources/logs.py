@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 
 def _with_ids(lines: DataFrame) -> DataFrame:
-    # a line is identified by its file and text: a file delivered twice, or a
-    # line repeated verbatim, yields the same id and is counted once downstream
-    return lines.select(F.xxhash64(F.input_file_name(), F.col("value")).alias("line_id"),
+    # every line is an event of its own, also one that repeats another's text
+    return lines.select(F.xxhash64(F.uuid()).alias("line_id"),
                         F.col("value"), F.current_timestamp().alias("received_at"))
 
 

@@ -9,7 +9,7 @@ whereas a producer resend is a new record with its own offset and is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,18 +50,33 @@ def records_with_copies(records: DataFrame, record_id: list[str] | None = None)
         *[F.first(c).alias(c) for c in other], F.count(F.lit(1)).alias("copies"))
 
 
+def stream_path(root: str, name: str) -> str:
+    """Where a stream finds the table ``name``: the pattern matches a single file as well as a folder."""
+    return f"{table_path(root, name)}*"
+
+
 def read_topic_stream(spark: SparkSession, root: str, name: str,
                       schema: T.StructType = TOPIC_SCHEMA,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic table as a streaming source over the files named ``<name>.parquet``.
+    """A topic table, one file or a folder of part files, as a streaming source.
 
     In production the same plans run on ``readStream.format('kafka')``; see
     :func:`read_kafka_topic`.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(stream_path(root, name))
+
+
+def arrival_id(time: Column, partition: Column, offset: Column) -> Column:
+    """A long that orders records by broker time (ms), and tells those of one millisecond apart.
+
+    The low 21 bits hold the partition (up to 1023) and the last 11 bits of the offset, so two records
+    share an id only if one partition takes in over 2048 of them within a millisecond.
+    """
+    low = F.shiftleft(partition.cast("long") % 1024, 11) + offset % 2048
+    return F.shiftleft(F.unix_millis(time), 21) + low
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
@@ -77,13 +92,9 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
            .option("startingOffsets", starting_offsets)
            .load())
     return raw.select(
-        (F.col("timestamp").cast("long") * 1_000_000 + F.col("offset")).alias("recv_seq"),
+        arrival_id(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("recv_seq"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("partition_offset"),
         F.col("timestamp").alias("record_time"),
         F.col("value").cast("string").alias("value"),
     )
-
-
-def table_stream_path(root: str, name: str) -> str:
-    return table_path(root, name)

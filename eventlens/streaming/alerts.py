@@ -65,7 +65,9 @@ def alert_stream(changes: DataFrame, kind: str, threshold: int, hold_ms: int,
     """``(area_key, alert_ms)`` rows of a change stream (``seq, area_key, delta, ts_ms``)."""
     clean = (changes.filter(F.col("area_key").isNotNull() & F.col("delta").isNotNull())
              .select("seq", "area_key", "delta", "ts_ms")
-             .withColumn("event_time", F.timestamp_millis("ts_ms"))
+             # with processing-time timers a row counts when it arrives, however old it is
+             .withColumn("event_time", F.current_timestamp() if processing_time
+                         else F.timestamp_millis("ts_ms"))
              .withWatermark("event_time", delay)
              .dropDuplicatesWithinWatermark(["seq"]))
     timeout = (GroupStateTimeout.ProcessingTimeTimeout if processing_time
@@ -83,7 +85,3 @@ def sustained_alert_stream(changes: DataFrame, threshold: int = 3, hold_ms: int
 def cumulative_alert_stream(changes: DataFrame, threshold: int = 100, hold_ms: int = 10_000,
                             processing_time: bool = False) -> DataFrame:
     return alert_stream(changes, "cumulative", threshold, hold_ms, processing_time)
-
-
-def wall_clock_ms() -> int:
-    return int(time.time() * 1000)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.sources.topics import RECORD_ID, TOPIC_SCHEMA
+from eventlens.sources.topics import RECORD_ID, TOPIC_SCHEMA, stream_path
 from eventlens.streaming.runner import run_available
 
 
@@ -21,15 +21,13 @@ def topic_copy_stream(records: DataFrame) -> DataFrame:
 
 
 def ingest_available(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                     pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
-                     timeout_s: float = 600.0) -> None:
+                     pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
     """Copy whatever has arrived in ``source_dir`` into the Parquet table at ``table_dir``."""
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = topic_copy_stream(reader.parquet(source_dir))
-    run_available(stream.writeStream.format("parquet").option("path", table_dir), checkpoint,
-                  timeout_s)
+    run_available(stream.writeStream.format("parquet").option("path", table_dir), checkpoint)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -43,13 +41,13 @@ def land_lines_stream(lines: DataFrame) -> DataFrame:
 
 
 def land_available(spark: SparkSession, source_dir: str, landing_dir: str, checkpoint: str,
-                   schema, pattern: str = "*.parquet", timeout_s: float = 600.0) -> None:
+                   schema, pattern: str = "*.parquet") -> None:
     """Land the log lines that arrived in ``source_dir`` in hourly folders, resumably."""
     stream = land_lines_stream(
         spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(source_dir))
     writer = stream.writeStream.format("parquet").option("path", landing_dir).partitionBy(
         "partdate")
-    run_available(writer, checkpoint, timeout_s)
+    run_available(writer, checkpoint)
 
 
 def case_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +56,7 @@ def case_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "ingest")
     table, checkpoint = f"{work}/table", f"{work}/checkpoint"
     for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
-        ingest_available(spark, root, table, checkpoint, pattern="case_log.parquet")
+        ingest_available(spark, stream_path(root, "case_log"), table, checkpoint)
     return read_ingested(spark, table).select(
         "recv_seq", "topic_partition", "partition_offset", "record_time", "value")
 

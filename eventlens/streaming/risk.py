@@ -72,7 +72,7 @@ class CityRiskJob:
         self.size_ms, self.slide_ms, self.lag_ms = size_ms, slide_ms, lag_ms
         self.replace = replace
 
-    def _emit(self, batch_id: int, closed: DataFrame) -> None:
+    def _emit(self, batch_id: int, closed: DataFrame, finished: bool = False) -> None:
         docs = self.state.read_before("docs", batch_id, self.initial_docs.schema,
                                       self.initial_docs)
         applied = self.state.read_before("applied", batch_id, APPLIED)
@@ -81,8 +81,9 @@ class CityRiskJob:
         # one row per updated city; cached because both tables below are built from it
         newer = newer_city_windows(applied, rows).persist()
         docs_after, applied_after = apply_city_windows(docs, applied, newer, self.replace)
-        self.state.write("docs", docs_after, batch_id)
-        self.state.write("applied", applied_after, batch_id)
+        self.state.write("closed" if finished else "docs", docs_after, batch_id)
+        if not finished:
+            self.state.write("applied", applied_after, batch_id)
         newer.unpersist()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -127,22 +128,21 @@ class CityRiskJob:
         decoded.unpersist()
 
     def finish(self) -> None:
-        """End of input: emit every open window."""
+        """End of input: emit every open window, apart from the batches' own tables.
+
+        The outcome holds until another batch is processed; that one goes on from the open windows.
+        """
         last = self.state.last_version("clock")
         batch_id = (last if last is not None else -1) + 1
         windows = self.state.read_before("windows", batch_id, WINDOWS)
-        self._emit(batch_id, windows)
-        self.state.write("windows", windows.limit(0), batch_id)
-        self.state.write("offsets", self.state.read_before("offsets", batch_id, OFFSETS),
-                         batch_id)
-        self.state.write("clock", self.state.read_before("clock", batch_id, CLOCK), batch_id)
+        self._emit(batch_id, windows, finished=True)
 
     def documents(self) -> DataFrame:
-        return self.state.latest("docs").select(*self.initial_docs.columns)
+        return self.state.latest_or_closed("docs").select(*self.initial_docs.columns)
 
 
 def run_city_risk(spark: SparkSession, cases_stream: DataFrame, job: CityRiskJob,
-                  checkpoint: str, finish: bool = True, timeout_s: float = 600.0) -> None:
-    run_available(cases_stream.writeStream.foreachBatch(job.process), checkpoint, timeout_s)
+                  checkpoint: str, finish: bool = True) -> None:
+    run_available(cases_stream.writeStream.foreachBatch(job.process), checkpoint)
     if finish:
         job.finish()

@@ -1,4 +1,4 @@
-"""Running a streaming query over the input that is currently available."""
+"""Running a streaming query until its input is read."""
 
 from __future__ import annotations
 
@@ -7,67 +7,46 @@ import time
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 600.0,
-                  query_name: str | None = None) -> StreamingQuery:
-    """Start ``writer`` with ``availableNow``, wait for it to drain, and stop it.
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start ``writer`` with ``availableNow`` and wait until it has read everything, however long.
 
     Progress is committed to ``checkpoint`` after every micro-batch, so a
     second call resumes where the first stopped: nothing is lost and nothing
-    is processed twice.
+    is processed twice.  A query that fails raises its error.
     """
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if query_name:
-        w = w.queryName(query_name)
-    query = w.start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        query.awaitTermination(timeout_s)
+        query.awaitTermination()
     finally:
-        if query.isActive:
-            query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-    return query
-
-
-def run_for(writer: DataStreamWriter, checkpoint: str, seconds: float,
-            interval: str = "1 second") -> StreamingQuery:
-    """Run ``writer`` on a processing-time trigger for ``seconds`` of wall-clock time, then stop.
-
-    Used by jobs whose timers run on processing time: no-data micro-batches
-    keep firing timeouts while the query runs.
-    """
-    query = (writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval)
-             .start())
-    try:
-        query.awaitTermination(seconds)
-    finally:
-        if query.isActive:
+        if query.isActive:  # the wait was interrupted
             query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
 
 
+def run_until_quiet(writer: DataStreamWriter, checkpoint: str, quiet_batches: int = 3,
+                    quiet_s: float = 0.0, source: str = "FileStreamSource",
+                    interval: str = "1 second") -> StreamingQuery:
+    """Run ``writer`` on a processing-time trigger until its files are read and their effects are out.
 
-def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int,
-                max_seconds: float = 60.0, interval: str = "1 second") -> StreamingQuery:
-    """Run ``writer`` on a processing-time trigger until ``batches`` micro-batches completed.
-
-    For streams fed by an endless source (a heartbeat): once the data of
-    interest is in, a couple of further batches let the watermark close its
-    windows.  ``max_seconds`` bounds the run.
+    For jobs that need the clock to go on after the last row: timers come due, or
+    a heartbeat closes windows.  The query stops once ``source`` has had no new rows for
+    ``quiet_batches`` micro-batches and ``quiet_s`` seconds.  One that ends earlier raises an error.
     """
-    query = (writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval)
-             .start())
-    deadline = time.time() + max_seconds
+    query = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+    seen, quiet, since = -1, 0, time.monotonic()
     try:
-        while time.time() < deadline and query.isActive:
-            if len(query.recentProgress) >= batches:
-                break
-            time.sleep(0.25)
+        while not query.awaitTermination(0.25):
+            for progress in query.recentProgress:
+                if progress.batchId <= seen:
+                    continue
+                seen = progress.batchId
+                if any(s.numInputRows for s in progress.sources if source in s.description):
+                    quiet, since = 0, time.monotonic()
+                else:
+                    quiet += 1
+            if quiet >= quiet_batches and time.monotonic() - since >= quiet_s:
+                return query
+        raise RuntimeError("the streaming query ended before its input was read")
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-    return query

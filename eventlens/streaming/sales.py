@@ -131,19 +131,19 @@ class ProductSalesJob:
         decoded.unpersist()
 
     def finish(self) -> None:
-        """End of input: emit every open window (the closing sentinel of a replay)."""
+        """End of input: emit every open window (the closing sentinel of a replay).
+
+        The outcome is kept apart from the batches' own tables and holds until another batch
+        is processed, so input that arrives after a closing, or after several, goes on from the open windows.
+        """
         last = self.state.last_version("clock")
         batch_id = (last if last is not None else -1) + 1
         windows = self.state.read_before("windows", batch_id, WINDOWS)
         sales = self._sales(batch_id)
-        self.state.write("sales", self._emit(sales, windows), batch_id)
-        self.state.write("windows", windows.limit(0), batch_id)
-        self.state.write("offsets", self.state.read_before("offsets", batch_id, OFFSETS),
-                         batch_id)
-        self.state.write("clock", self.state.read_before("clock", batch_id, CLOCK), batch_id)
+        self.state.write("closed", self._emit(sales, windows), batch_id)
 
     def sales_table(self) -> DataFrame:
-        return self.state.latest("sales").select(*SALES_COLUMNS)
+        return self.state.latest_or_closed("sales").select(*SALES_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """Quarantined records of every batch (reason and text)."""
@@ -156,8 +156,8 @@ class ProductSalesJob:
 
 
 def run_product_sales(spark: SparkSession, orders_stream: DataFrame, job: ProductSalesJob,
-                      checkpoint: str, finish: bool = True, timeout_s: float = 600.0) -> None:
+                      checkpoint: str, finish: bool = True) -> None:
     """Consume what is available on the order stream; optionally close all windows after."""
-    run_available(orders_stream.writeStream.foreachBatch(job.process), checkpoint, timeout_s)
+    run_available(orders_stream.writeStream.foreachBatch(job.process), checkpoint)
     if finish:
         job.finish()

@@ -40,5 +40,11 @@ class BatchState:
     def latest(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def latest_or_closed(self, name: str) -> DataFrame:
+        """Table ``closed`` if it was written after the last batch, else the newest version of ``name``."""
+        last, closed = self.last_version("clock"), self.last_version("closed")
+        after_last = closed is not None and closed == (-1 if last is None else last) + 1
+        return self.latest("closed" if after_last else name)
+
     def last_version(self, name: str) -> int | None:
         return self.table(name).latest_version()

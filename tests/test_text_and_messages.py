@@ -20,7 +20,7 @@ def test_log_text_files_feed_the_landing(spark):
     lines = read_log_text(spark, folder)
     assert lines.count() == 3
     landed = landing_rows(lines).collect()
-    assert [r["line"] for r in landed] == ["2026-03-02,c,深圳"]  # the repeated line counts once
+    assert [r["line"] for r in landed] == ["2026-03-02,c,深圳"] * 2  # equal lines are two events
 
 
 def test_rows_as_keyless_messages(spark):
