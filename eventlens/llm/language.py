@@ -50,11 +50,28 @@ def script(word: str) -> int:
     return _SCRIPT_OF[bisect_right(_STARTS, ord(word[0])) - 1]
 
 
-def letter_groups(word: str) -> list[int]:
-    """Buckets of the word itself and of its groups of two and three letters, edges marked."""
-    word = f"^{word.lower()}$"
-    groups = [word, *(word[i:i + k] for k in (2, 3) for i in range(len(word) - k + 1))]
-    return [zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in groups]
+def letter_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of each word itself and of its groups of two and three letters, edges marked.
+
+    Returns the position of the word and the bucket, for all groups of all words at once.
+    """
+    letters = np.frombuffer("".join(f"^{w}$" for w in words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)) + 2)
+    owners = [np.arange(len(words))]
+    found = [np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))]
+    group = letters
+    for size in (2, 3):
+        group = (group[:-1] * np.uint64(0x9E3779B97F4A7C15) + letters[size - 1:]) * np.uint64(0xBF58476D1CE4E5B9)
+        inside = owner[:len(group)] == owner[size - 1:]
+        owners.append(owner[:len(group)][inside])
+        found.append(group[inside] >> np.uint64(32))
+    return np.concatenate(owners), (np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def lowered(text: str) -> str:
+    """``text`` in lower case, unless that would move its characters."""
+    low = text.lower()
+    return low if len(low) == len(text) else text
 
 
 class LanguageModel:
@@ -67,13 +84,15 @@ class LanguageModel:
         self.likelihood = likelihood.astype(np.float32)
         self.used = scripts > 0.001 * scripts.sum(axis=0)
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Per language: groups overlap about twofold, so their sum is halved; at most 0 for the best."""
-        used = self.used[script(word)]
-        if not any(map(str.isalpha, word)) or not used.any():
-            return np.zeros(len(self.languages), np.float32)
-        scores = self.likelihood[letter_groups(word)].sum(axis=0) / 2
-        return np.maximum(np.where(used, scores - scores[used].max(), -30.0), -30.0)
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """A row per word: groups overlap about twofold, so their sum is halved; 0 for the best language."""
+        owner, group = letter_groups(words)
+        scores = np.stack([np.bincount(owner, column[group], len(words)) for column in self.likelihood.T], axis=1) / 2
+        used = self.used[[script(w) for w in words]]
+        scores[~used] = -np.inf
+        best = scores.max(axis=1, keepdims=True)
+        told = np.isfinite(best[:, 0]) & np.fromiter((any(map(str.isalpha, w)) for w in words), bool, len(words))
+        return np.where(told[:, None], np.maximum(scores - np.where(np.isfinite(best), best, 0), -30), 0)
 
 
 def span_labels(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
@@ -110,16 +129,19 @@ class Reader:
         rows = self.rows
         if len(rows) > self.limit:
             rows.clear()
-        for word in {w for w in words if w not in rows}:
-            if len(rows) == len(self.scores):
+        new = list({w for w in words if w not in rows})
+        if new:
+            first, end = len(rows), len(rows) + len(new)
+            while end > len(self.scores):
                 self.scores = np.concatenate([self.scores, np.empty_like(self.scores)])
-            self.scores[len(rows)] = self.model.word_scores(word)
-            rows[word] = len(rows)
+            self.scores[first:end] = self.model.word_scores(new)
+            rows.update(zip(new, range(first, end), strict=True))
         return self.scores[np.fromiter(map(rows.__getitem__, words), np.int64, len(words))]
 
     def read(self, text: str | None) -> tuple[str, float, list[tuple[int, int, str]]]:
         """Language, score, and spans (first character, end, language) of a text."""
-        words = WORDS.findall(text or "")
+        text = lowered(text or "")
+        words = WORDS.findall(text)
         if not any(any(map(str.isalpha, w)) for w in words) or not self.model.languages:
             return UNKNOWN, 0.0, []
         scores, languages = self._known(words), self.model.languages
@@ -154,19 +176,22 @@ def learned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                words = Counter(w for t in texts for w in WORDS.findall(t))
-                found: Counter[int] = Counter()
-                for word, n in words.items():
-                    found[-1 - script(word)] += n
-                    for g in letter_groups(word):
-                        found[g] += n
-                yield pd.DataFrame({"lang": lang, "bucket": list(found), "n": list(found.values())})
+                words = Counter(w for t in texts for w in WORDS.findall(lowered(t)))
+                if not words:
+                    continue
+                weight = np.fromiter(words.values(), np.float64, len(words))
+                owner, group = letter_groups(list(words))
+                by_group = np.bincount(group, weight[owner], BUCKETS)
+                by_script = np.bincount([script(w) for w in words], weight, len(SCRIPT_NAMES))
+                n = np.concatenate([by_group, by_script])
+                yield pd.DataFrame({"lang": lang, "bucket": np.flatnonzero(n), "n": n[n > 0].astype(np.int64)})
 
     counts = (sample.select("lang", "text").mapInPandas(count, "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-    for r in counts.toPandas().itertuples():  # at most BUCKETS rows per language
-        (groups if r.bucket >= 0 else scripts)[r.bucket if r.bucket >= 0 else -1 - r.bucket, languages.index(r.lang)] = r.n
-    return LanguageModel(languages, groups, scripts)
+    both = np.concatenate([groups, scripts])
+    found = counts.toPandas()  # at most a row for each bucket, script and language
+    both[found["bucket"], found["lang"].map(languages.index)] = found["n"]
+    return LanguageModel(languages, both[:BUCKETS], both[BUCKETS:])
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
