@@ -24,7 +24,9 @@ from eventlens.llm.tables import numbered, stored, unused
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Words whose ids a worker remembers.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 1_000_000
+#: Characters below this one have a lower case of one letter, whatever stands beside them.
+PLAIN = "\u0130"
 #: Bytes of ids after which a batch of pieces is handed on.
 BATCH_BYTES = 8 << 20
 
@@ -40,6 +42,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closing[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.memo: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -50,16 +55,42 @@ class WordTokenizer:
         except KeyError:
             if len(memo) > MEMO_WORDS:
                 memo.clear()
-            new = list({w for w in words if w not in memo})
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4")
-            of = np.array([-1 if w is None else w for w in found.word_ids], dtype=np.int64)
-            ends = np.searchsorted(of, np.arange(len(new) + 1)) * 4
-            data = ids.tobytes()
-            for i, word in enumerate(new):
-                memo[word] = data[ends[i]:ends[i + 1]]
+            stems = {w: _stem(w) for w in set(words) if w not in memo}
+            self._learn(list({part for pair in stems.values() for part in pair if part not in memo}))
+            for word, (stem, end) in stems.items():
+                if word not in memo:
+                    memo[word] = memo[stem] + memo[end]
             return b"".join(map(memo.__getitem__, words))
 
+    def _learn(self, new: list[str]) -> None:
+        # words of letters alone end with the next id that closes a word, so they are encoded as one text
+        letters = [w for w in new if w.isalpha() and max(w) < PLAIN]
+        if letters:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+            self._keep(letters, ids, np.flatnonzero(self.closing[ids]) + 1)
+        rest = [w for w in new if not (w.isalpha() and max(w) < PLAIN)]
+        if rest:
+            found = self.tokenizer.encode(rest, is_pretokenized=True, add_special_tokens=False)
+            of = np.array(found.word_ids, dtype=np.float64)
+            self._keep(rest, np.array(found.ids, "<u4"), np.searchsorted(of, np.arange(1, len(rest) + 1)))
+
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self.memo[word] = data[start:end]
+            start = end
+
+
+def _stem(word: str) -> tuple[str, str]:
+    """Two parts of a word with the same ids: in lower case, and a full stop or comma after a letter apart.
+
+    Only for characters below PLAIN.
+    """
+    if not word or max(word) >= PLAIN or "<|" in word:
+        return word, ""
+    low = word.lower()
+    return (low[:-1], low[-1]) if low[-1] in ".," and low[-2:-1].isalpha() else (low, "")
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                  most: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
