@@ -170,7 +170,7 @@ def running_fold(df: DataFrame, fn, key: str = "area_key", value: str = "delta",
 
     src = clean_changes(df, key, value).select(order, key, value).dropDuplicates([order])
     ordered = src.repartition(key).sortWithinPartitions(key, order)
-    schema = f"{order} long, {key} string, {out} {out_type}"
+    schema = f"{order} long, {key} string, {value} {src.schema[value].dataType.simpleString()}, {out} {out_type}"
 
     def run(batches):
         current, acc = None, None
@@ -183,6 +183,6 @@ def running_fold(df: DataFrame, fn, key: str = "area_key", value: str = "delta",
                 else:
                     acc = fn(acc, v)
                 outs.append(acc)
-            yield pd.DataFrame({order: seqs, key: keys, out: outs})
+            yield pd.DataFrame({order: seqs, key: keys, value: values, out: outs})
 
     return ordered.mapInPandas(run, schema)

@@ -65,7 +65,7 @@ def apply_city_levels(docs: DataFrame, windows: DataFrame, replace: bool = False
 
 def latest_cases(records: DataFrame) -> DataFrame:
     """Last writer wins: the most recently arrived decoded report per city."""
-    decoded = decode_cases(distinct_records(records)).filter(F.col("reject").isNull())
+    decoded = distinct_records(decode_cases(records).filter(F.col("reject").isNull()))
     return latest_per_key(decoded, ["city_code"], "recv_seq", ["count", "timestamp"])
 
 

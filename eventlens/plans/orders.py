@@ -31,8 +31,11 @@ SALES_COLUMNS = ["goodsId", "goodsName", "amount", "rowtime"]
 
 
 def decoded_orders(records: DataFrame) -> DataFrame:
-    """Distinct order records with their decoded fields and reject reason."""
-    return decode_orders(distinct_records(records))
+    """Distinct order records with their decoded fields and reject reason.
+
+    Replays are removed after decoding, so that only the columns in use are shuffled.
+    """
+    return distinct_records(decode_orders(records))
 
 
 def order_arrivals(records: DataFrame, window_ms: int = WINDOW_MS,
@@ -73,10 +76,9 @@ def apply_latest_windows(current: DataFrame, windows: DataFrame) -> DataFrame:
 
 def revenue_by_window(records: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Plain batch revenue per product and window over all decodable orders (no lateness)."""
-    decoded = decode_orders(distinct_records(records))
-    usable = decoded.filter(F.col("goods_ok") & F.col("goodsId").isNotNull()
-                            & F.col("rt").isNotNull())
-    return (tumbling(usable, "rt", window_ms)
+    usable = decode_orders(records).filter(F.col("goods_ok") & F.col("goodsId").isNotNull()
+                                           & F.col("rt").isNotNull())
+    return (tumbling(distinct_records(usable), "rt", window_ms)
             .groupBy("goodsId", "window_start")
             .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("orders")))
 

@@ -24,6 +24,16 @@ def product_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     return job.sales_table()
 
 
+def product_sales_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Run the product sales stream over the order topic; return its quarantine table."""
+    from eventlens.streaming.sales import ProductSalesJob, run_product_sales
+    work = new_work_dir(spark, "sales")
+    job = ProductSalesJob(spark, work, read_table(spark, root, "goods_sale_current"))
+    run_product_sales(spark, read_topic_stream(spark, root, "order_log"), job,
+                      f"{work}/checkpoint", finish=False)
+    return job.rejects()
+
+
 def city_risk_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the city risk stream over the case topic; return the city documents."""
     from eventlens.streaming.risk import CityRiskJob, run_city_risk

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.messages import decode_cases, decode_countries, decode_orders
 from eventlens.sources.tables import read_table
-from eventlens.sources.topics import distinct_records, records_with_copies
+from eventlens.sources.topics import RECORD_ID, distinct_records, records_with_copies
 
 TOPIC_COLUMNS = ["recv_seq", "topic_partition", "partition_offset", "record_time", "value"]
 
@@ -31,23 +31,23 @@ def record_metadata(records: DataFrame, topic: str) -> DataFrame:
         "record_time", F.octet_length("value").cast("int").alias("value_bytes"), "value")
 
 
-def reject_rows(decoded: DataFrame, topic: str) -> DataFrame:
-    return decoded.filter(F.col("reject").isNotNull()).select(
+def reject_rows(decoded: DataFrame, topic: str, record_id: list[str]) -> DataFrame:
+    """The distinct rejects; replays are removed last, so that only rejects are shuffled."""
+    return distinct_records(decoded.filter(F.col("reject").isNotNull()), record_id).select(
         F.lit(topic).alias("topic"), "recv_seq", F.col("reject").alias("reason"), "value")
 
 
 def message_rejects_from(orders: DataFrame, cases: DataFrame, countries: DataFrame) -> DataFrame:
     """Every message its job cannot decode, with topic and reason."""
     return union_topics(
-        reject_rows(decode_orders(distinct_records(orders)), "order"),
-        reject_rows(decode_cases(distinct_records(cases)), "case"),
-        reject_rows(decode_countries(distinct_records(countries, ["recv_seq"])), "country"))
+        reject_rows(decode_orders(orders), "order", RECORD_ID),
+        reject_rows(decode_cases(cases), "case", RECORD_ID),
+        reject_rows(decode_countries(countries), "country", ["recv_seq"]))
 
 
 def country_rows(feed: DataFrame) -> DataFrame:
     """Accepted country messages, one row per distinct ``recv_seq`` (resends kept)."""
-    decoded = decode_countries(distinct_records(feed, ["recv_seq"]))
-    return decoded.filter(F.col("reject").isNull())
+    return distinct_records(decode_countries(feed).filter(F.col("reject").isNull()), ["recv_seq"])
 
 
 # ---------------------------------------------------------------- jobs on a folder of tables

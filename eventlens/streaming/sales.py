@@ -39,7 +39,9 @@ CLOCK = T.StructType([T.StructField("clock_ms", T.LongType())])
 WINDOWS = T.StructType([T.StructField("goodsId", T.IntegerType()),
                         T.StructField("window_start", T.TimestampType()),
                         T.StructField("amount", T.DecimalType(33, 10))])
-REJECTS = T.StructType([T.StructField("recv_seq", T.LongType()),
+REJECTS = T.StructType([T.StructField("topic_partition", T.IntegerType()),
+                        T.StructField("partition_offset", T.LongType()),
+                        T.StructField("recv_seq", T.LongType()),
                         T.StructField("reason", T.StringType()),
                         T.StructField("value", T.StringType())])
 
@@ -126,7 +128,7 @@ class ProductSalesJob:
         self.state.write("offsets", advance_offsets(offsets, decoded), batch_id)
         self.state.write("clock", self.spark.createDataFrame([(clock_after,)], CLOCK), batch_id)
         self.state.write("rejects", decoded.filter(~F.col("valid")).select(
-            "recv_seq", F.col("reject").alias("reason"), "value"), batch_id)
+            *RECORD_ID, "recv_seq", F.col("reject").alias("reason"), "value"), batch_id)
         merged.unpersist()
         decoded.unpersist()
 
@@ -146,7 +148,7 @@ class ProductSalesJob:
         return self.state.latest_or_closed("sales").select(*SALES_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        """Quarantined records of every batch (reason and text)."""
+        """Quarantined records of every batch (id, reason and text)."""
         table = self.state.table("rejects")
         frames = [table.read(v) for v in table.versions()]
         out = self.spark.createDataFrame([], REJECTS)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import running as R
 from eventlens.operators.scan import Scan, keyed_scan
+from eventlens.plans.reports import halved_sum
 
 SCHEMA = "seq long, area_key string, delta int, ts_ms long, task_index int"
 
@@ -109,6 +110,14 @@ def test_number_rows_matches_a_global_sort(spark):
         assert got == {r: i + 1 for i, r in enumerate(ordered)}
 
 
+def test_fold_by_a_function_that_is_not_associative(spark):
+    rows = [(i, key, d, i, 0) for i, (key, d) in enumerate(
+        [("SZ", 7), ("BJ", -3), ("SZ", 2), ("SZ", None), ("SZ", -9), (None, 4), ("SZ", 0)])]
+    df = spark.createDataFrame([*rows, rows[2]], SCHEMA)
+    got = {r["seq"]: (r["delta"], r["value"]) for r in R.running_fold(df, halved_sum).collect()}
+    assert got == {0: (7, 7), 1: (-3, -3), 2: (2, 4), 4: (-9, -3), 6: (0, -2)}
+
+
 def test_python_fold_matches_builtin_reduce(spark):
     rows = _rows(n=120)
     df = spark.createDataFrame(rows, SCHEMA)
