@@ -45,3 +45,11 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<seq:bigint,area_key:string,code:int>" in plan
     plan = _plan(logs.marked_log_lines(spark, sf))
     assert "received_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_copies_are_removed_without_shuffling_message_text(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    for job in (orders.product_window_revenue, cases.latest_case_per_city, logs.log_fields_json):
+        plan = job(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+        grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+        assert grouped and not any("value#" in line for line in grouped), job.__name__
