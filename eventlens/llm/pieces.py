@@ -11,6 +11,7 @@ final and leave the window.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,12 +25,12 @@ SPACE = "▁"
 #: Words and pairs of pieces that a worker remembers.
 MEMO_WORDS = 800_000
 MEMO_PAIRS = 400_000
-BATCH_IDS = 2_000_000
+#: Characters of texts that are encoded together.
+BATCH_CHARS = 2_000_000
 #: Characters of a long unbroken word that are read at once.
 BLOCK_CHARS = 256
 
 
-
 class PieceModel:
     """Pieces and scores of a SentencePiece model file, with an encoder and a decoder of its own."""
 
@@ -127,29 +128,47 @@ class PieceModel:
             end -= len(last[end])
         return found[::-1]
 
-    def _chunk_ids(self, chunk: str) -> bytes:
+    def _ids(self, pieces: Iterable[str]) -> bytes:
         ids: list[int] = []
-        blocks = (chunk[i:i + BLOCK_CHARS] for i in range(0, len(chunk), BLOCK_CHARS))
-        for piece in self.stream(blocks):
+        for piece in pieces:
             known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.bytes[b] for b in piece.encode("utf-8", "replace")]
-        return np.array(ids, dtype="<i4").tobytes()
+            if known is not None:
+                ids.append(known)
+            else:
+                ids += [self.bytes[b] for b in piece.encode("utf-8", "replace")]
+        return array("i", ids).tobytes()
+
+    def _remember(self, chunks: Iterable[str]) -> None:
+        """Encode new words.  In sorted order, each keeps the table of the beginning it shares with the last."""
+        before, last = "", [""]
+        for chunk in sorted(chunks):
+            if len(chunk) >= 4 * self.longest:
+                self.words[chunk] = self._ids(self.stream(
+                    chunk[i:i + BLOCK_CHARS] for i in range(0, len(chunk), BLOCK_CHARS)))
+                continue
+            same = 0
+            for a, b in zip(before, chunk):
+                if a != b:
+                    break
+                same += 1
+            del last[same + 1:]
+            self._extend(chunk, last)
+            self.words[chunk] = self._ids(self._path(last, len(chunk)))
+            before = chunk
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; characters without a piece become byte pieces."""
+        cut = [self.chunks.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        words = set().union(*cut)
+        new = words.difference(self.words)
+        if len(self.words) + len(new) > MEMO_WORDS:
+            self.words.clear()
+            new = words
+        self._remember(new)
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, chunks)), dtype="<i4") for chunks in cut]
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text; characters without a piece become byte pieces."""
-        if not text:
-            return np.empty(0, dtype="<i4")
-        chunks, memo = self.chunks.findall(SPACE + text.replace(" ", SPACE)), self.words
-        try:
-            found = b"".join(map(memo.__getitem__, chunks))
-        except KeyError:
-            if len(memo) > MEMO_WORDS:
-                memo.clear()
-            for chunk in chunks:
-                if chunk not in memo:
-                    memo[chunk] = self._chunk_ids(chunk)
-            found = b"".join(map(memo.__getitem__, chunks))
-        return np.frombuffer(found, dtype="<i4")
+        return self.encode_all([text])[0]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids; undoes ``encode`` for every text without the character U+2581."""
@@ -169,16 +188,16 @@ def encoded(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(definition)
         for batch in batches:
-            start, size, found = 0, 0, []
+            start, size, texts = 0, 0, []
             for n, text in enumerate(batch.column(1), 1):
-                text = text.as_py()
-                found.append(None if text is None else model.encode(text))
-                size += len(text or "")
-                if size > BATCH_IDS or n == batch.num_rows:
+                texts.append(text.as_py())
+                size += len(texts[-1] or "")
+                if size > BATCH_CHARS or n == batch.num_rows:
+                    found = [None if t is None else ids for t, ids in zip(texts, model.encode_all(texts))]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(start, n - start), pa.array(found, pa.list_(pa.int32()))],
                         names=schema.names)
-                    start, size, found = n, 0, []
+                    start, size, texts = n, 0, []
 
     return docs.select(id_col, text_col).mapInArrow(encode, schema)
 
