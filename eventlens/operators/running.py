@@ -12,11 +12,11 @@ produce the same rows for any split of the input into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.levels import risk_level
-from eventlens.operators.scan import DEFAULT_ROWS_PER_CHUNK, Scan, keyed_scan, order_bounds
+from eventlens.operators.scan import CHUNK, DEFAULT_ROWS_PER_CHUNK, Scan, chunked, gathered, keyed_scan, with_carry
 
 
 def clean_changes(df: DataFrame, key: str = "area_key", value: str = "delta") -> DataFrame:
@@ -111,42 +111,64 @@ def running_sum_floored(df: DataFrame, key: str = "area_key", value: str = "delt
     """``total = max(total + value, floor)`` per key, starting from ``floor``.
 
     With ``S`` the plain running sum, the floored total is
-    ``S - min(0, min of S so far) + floor``: two prefix scans.
+    ``S - min(0, min of S so far) + floor``.  A range of rows passes on its sum
+    and the lowest point of its own running sum, so one layout serves both.
     """
-    src = clean_changes(df, key, value)
-    bounds = order_bounds(src, order)
-    summed = keyed_scan(src, [key], order, [Scan("_s", "sum", F.col(value).cast("long"))],
-                        rows_per_chunk=rows_per_chunk, bounds=bounds, dedup_on=[order])
-    lowest = keyed_scan(summed, [key], order, [Scan("_m", "min", F.col("_s"))],
-                        rows_per_chunk=rows_per_chunk, bounds=bounds)
-    return (lowest.withColumn(out, F.col("_s") - F.least(F.lit(0), F.col("_m")) + F.lit(floor))
-            .drop("_s", "_m"))
+    part = [key, CHUNK]
+    rows = gathered(chunked(clean_changes(df, key, value), [key], order, rows_per_chunk), [key], [order])
+    so_far = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = (rows.withColumn("_s", F.sum(F.col(value).cast("long")).over(so_far))
+             .withColumn("_low", F.min("_s").over(so_far)))
+    before = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (local.groupBy(*part).agg(F.sum(F.col(value).cast("long")).alias("sum"), F.min("_s").alias("low"))
+             .withColumn("_s0", F.coalesce(F.sum("sum").over(before), F.lit(0)))
+             .withColumn("_low0", F.min(F.col("_s0") + F.col("low")).over(before))
+             .select(*part, "_s0", "_low0"))
+    lowest = F.least(F.lit(0), F.col("_low0"), F.col("_s0") + F.col("_low"))
+    return (with_carry(local, carry, [key])
+            .withColumn(out, F.col("_s0") + F.col("_s") - lowest + F.lit(floor))
+            .drop(CHUNK, "_s", "_low", "_s0", "_low0"))
 
 
 def running_sum_ttl(df: DataFrame, key: str = "area_key", value: str = "delta", order: str = "seq",
                     ts: str = "ts_ms", ttl_ms: int = 60_000, out: str = "total",
-                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                    carried: DataFrame | None = None) -> DataFrame:
     """Running sum that restarts when the key was silent for ``ttl_ms`` or more.
 
     A row restarts the total when it is the key's first row or its ``ts``
     is at least ``ttl_ms`` after the ``ts`` of the key's previous row in
-    arrival order (a late row, with a smaller ``ts``, never restarts).  The
-    restarts number the key's segments; the total is a running sum per
-    ``(key, segment)``.
+    arrival order (a late row, with a smaller ``ts``, never restarts).
+
+    Each range of rows is totalled on its own and passes on its first and last
+    ``ts``, whether it restarted within, and its last total.  That decides what
+    the rows before the next range's first restart take over.  ``carried``
+    holds ``ts`` and ``out`` of each key's last row before these.
     """
-    src = clean_changes(df, key, value)
-    bounds = order_bounds(src, order)
-    with_prev = keyed_scan(src, [key], order, [Scan("_prev_ts", "prev", F.col(ts))],
-                           rows_per_chunk=rows_per_chunk, bounds=bounds, dedup_on=[order])
-    flagged = with_prev.withColumn(
-        "_restart", (F.col("_prev_ts").isNull() | ((F.col(ts) - F.col("_prev_ts")) >= ttl_ms))
-        .cast("long"))
-    segmented = keyed_scan(flagged, [key], order, [Scan("_segment", "sum", F.col("_restart"))],
-                           rows_per_chunk=rows_per_chunk, bounds=bounds)
-    totals = keyed_scan(segmented, [key, "_segment"], order,
-                        [Scan(out, "sum", F.col(value).cast("long"))],
-                        rows_per_chunk=rows_per_chunk, bounds=bounds)
-    return totals.drop("_prev_ts", "_restart", "_segment")
+    part = [key, CHUNK]
+    rows = gathered(chunked(clean_changes(df, key, value), [key], order, rows_per_chunk), [key], [order])
+    within = Window.partitionBy(*part).orderBy(order)
+    silent = F.coalesce((F.col(ts) - F.lag(ts).over(within) >= ttl_ms).cast("int"), F.lit(0))
+    local = (rows.withColumn("_silent", silent).withColumn("_restarts", F.sum("_silent").over(within))
+             .withColumn("_t", F.sum(F.col(value).cast("long")).over(
+                 Window.partitionBy(*part, "_restarts").orderBy(order))))
+    ranges = local.groupBy(*part).agg(
+        F.min_by(ts, order).alias("first"), F.max_by(ts, order).alias("last"),
+        (F.max("_restarts") > 0).cast("int").alias("inside"), F.max_by("_t", order).alias("tail"))
+    if carried is not None:
+        ranges = ranges.unionByName(carried.select(
+            key, F.lit(-1).cast("long").alias(CHUNK), F.col(ts).alias("first"), F.col(ts).alias("last"),
+            F.lit(0).alias("inside"), F.col(out).alias("tail")))
+    in_order = Window.partitionBy(key).orderBy(CHUNK)
+    afresh = F.coalesce((F.col("first") - F.lag("last").over(in_order) >= ttl_ms).cast("int"), F.lit(0))
+    carry = (ranges.withColumn("afresh", afresh)
+             .withColumn("run", F.sum(F.col("afresh") + F.col("inside")).over(in_order))
+             .withColumn("end", F.sum("tail").over(Window.partitionBy(key, "run").orderBy(CHUNK)))
+             .withColumn("_t0", F.when(F.col("afresh") == 0, F.lag("end").over(in_order)))
+             .select(*part, "_t0"))
+    taken_over = F.when(F.col("_restarts") == 0, F.coalesce(F.col("_t0"), F.lit(0))).otherwise(0)
+    return (with_carry(local, carry, [key]).withColumn(out, F.col("_t") + taken_over)
+            .drop(CHUNK, "_silent", "_restarts", "_t", "_t0"))
 
 
 def running_risk_level(df: DataFrame, key: str = "area_key", value: str = "delta",

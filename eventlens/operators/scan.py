@@ -19,8 +19,9 @@ bounded expected size:
    partitioned that way - and combined with the local prefix.
 
 All steps are built-in DataFrame operations, so they stay in whole-stage code
-generation and spill like any sort or aggregate.  When the data fits one chunk
-steps 2-4 are skipped.
+generation and spill like any sort or aggregate.  Every input takes this path,
+whatever its size.  A stream hands in what its earlier micro-batches carried
+over; it joins step 3 as one more, earliest range.
 """
 
 from __future__ import annotations
@@ -32,8 +33,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
-# below this many rows a keyless scan stays in one task (splitting costs more)
-MIN_ROWS_TO_SPLIT = 100_000
 CHUNK = "_chunk"
 KINDS = ("sum", "min", "max", "last", "prev", "count")
 
@@ -123,44 +122,58 @@ def _combine(scan: Scan, local: Column, carry: Column, first_in_chunk: Column) -
     return F.when(first_in_chunk, carry).otherwise(local)
 
 
+def chunked(df: DataFrame, keys: list[str], order: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+            bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
+    """``df`` with the range of ``order`` that each row lies in.
+
+    A table without keys is cut into at least as many ranges as there are cores.
+    """
+    lo, hi, n = bounds if bounds is not None else order_bounds(df, order)
+    lo, hi = lo or 0, hi or 0
+    chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
+    if not keys:
+        chunks = max(chunks, df.sparkSession.sparkContext.defaultParallelism)
+    width = max(1, math.ceil((hi - lo + 1) / chunks))
+    return df.withColumn(CHUNK, F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
+
+
+def gathered(placed: DataFrame, keys: list[str], dedup_on: list[str] | None = None) -> DataFrame:
+    """Each range of a key in one task, without repeated copies of a row (equal in ``dedup_on``)."""
+    part = [*keys, CHUNK]
+    base = placed.repartition(*part)
+    return base.dropDuplicates(part + [c for c in dedup_on if c not in part]) if dedup_on else base
+
+
+def with_carry(local: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
+    """``local`` with the columns of its range in ``carry``; NULL keys match each other."""
+    part = [*keys, CHUNK]
+    named = carry.withColumnsRenamed({c: f"_of_{c}" for c in part})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in part]
+    return local.join(named, same, "left").drop(*[f"_of_{c}" for c in part])
+
+
 def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                bounds: tuple[int | None, int | None, int] | None = None,
                dedup_on: list[str] | None = None,
                tiebreak: list[str] | None = None,
-               materialize: bool = False) -> DataFrame:
+               carried: DataFrame | None = None) -> DataFrame:
     """Add one column per :class:`Scan`, computed over each key's rows in ``order``.
 
     ``order`` must be an integral column; rows with equal ``order`` are put
     in ``tiebreak`` order (which must make the order unique within a key).  ``keys`` may be empty for a scan over the whole
     table.  ``dedup_on`` drops repeated copies of a row (equal in those
     columns) inside the same shuffle.  ``bounds`` (min, max, count of the
-    order column) may be passed to skip the sizing job.
-
-    When the scan spans several ranges, the range summaries are a second
-    consumer of the input.  With ``materialize`` the locally scanned rows are
-    checkpointed once (to the session's checkpoint folder) and both consumers
-    read that copy - worth it when the input is expensive to recompute, such
-    as freshly decoded JSON; otherwise the summaries re-read the input, which
-    only needs the key, order and scanned columns.
-    """
-    lo, hi, n = bounds if bounds is not None else order_bounds(df, order)
-    if lo is None or n == 0:
-        lo, hi, n = 0, 0, 0  # one empty range, so that the columns get their types
-    chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
-    if not keys and n >= MIN_ROWS_TO_SPLIT:
-        # a scan with no key would otherwise run in one task: use every core
-        chunks = max(chunks, df.sparkSession.sparkContext.defaultParallelism)
-    width = max(1, math.ceil((hi - lo + 1) / chunks))
-    single = chunks == 1
-    part = list(keys) + [CHUNK]
+    order column) may be passed to skip the sizing job.  ``carried`` holds, per
+    key, the scans' values after all rows before these (columns: ``keys`` and the scans' names).
 
-    base = df.withColumn(CHUNK, F.lit(0).cast("long") if single
-                         else F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
-    if part:
-        base = base.repartition(*part)
-    if dedup_on:
-        base = base.dropDuplicates(part + [c for c in dedup_on if c not in part])
+    The range summaries read the input a second time, but only the key, order
+    and scanned columns; copies change nothing but sums and counts, so other
+    summaries are aggregated where the rows are read, before any shuffle.
+    """
+    part = [*keys, CHUNK]
+    placed = chunked(df, keys, order, rows_per_chunk, bounds)
+    base = gathered(placed, keys, dedup_on)
 
     sort_cols = [order] + list(tiebreak or [])
     window = Window.partitionBy(*part).orderBy(*sort_cols)
@@ -169,26 +182,21 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
     for s in scans:
         local = local.withColumn(f"_local_{s.name}", _local(s, window))
 
-    if not single and materialize:
-        local = local.checkpoint(eager=True)
-        base = local
-    if single:
-        out = local
-        for s in scans:
-            out = out.withColumn(s.name, F.col(f"_local_{s.name}"))
-    else:
-        position = F.struct(*[F.col(c) for c in sort_cols]) if tiebreak else F.col(order)
-        summary = base.groupBy(*part).agg(
-            *[_summary(s, position).alias(f"_sum_{s.name}") for s in scans])
-        cwin = Window.partitionBy(*keys).orderBy(CHUNK) if keys else Window.orderBy(CHUNK)
-        cframe = cwin.rowsBetween(Window.unboundedPreceding, -1)
-        carry = summary.select(
-            *part, *[_carry(s.kind, F.col(f"_sum_{s.name}"), cframe).alias(f"_carry_{s.name}")
-                     for s in scans])
-        out = local.join(carry, part, "left")
-        for s in scans:
-            out = out.withColumn(s.name, _combine(
-                s, F.col(f"_local_{s.name}"), F.col(f"_carry_{s.name}"), F.col(first_col)))
-    drop = [CHUNK, first_col] + [f"_local_{s.name}" for s in scans] + [
-        f"_carry_{s.name}" for s in scans]
-    return out.drop(*[c for c in drop if c in out.columns])
+    position = F.struct(*[F.col(c) for c in sort_cols]) if tiebreak else F.col(order)
+    counts_copies = any(s.kind in ("sum", "count") for s in scans)
+    summary = (base if counts_copies else placed).groupBy(*part).agg(
+        *[_summary(s, position).alias(f"_sum_{s.name}") for s in scans])
+    if carried is not None:
+        summary = summary.unionByName(carried.select(
+            *keys, F.lit(-1).cast("long").alias(CHUNK),
+            *[F.col(s.name).alias(f"_sum_{s.name}") for s in scans]))
+    before = (Window.partitionBy(*keys).orderBy(CHUNK)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = summary.select(
+        *part, *[_carry(s.kind, F.col(f"_sum_{s.name}"), before).alias(f"_carry_{s.name}")
+                 for s in scans])
+    out = with_carry(local, carry, keys)
+    for s in scans:
+        out = out.withColumn(s.name, _combine(
+            s, F.col(f"_local_{s.name}"), F.col(f"_carry_{s.name}"), F.col(first_col)))
+    return out.drop(CHUNK, first_col, *[f"_{side}_{s.name}" for s in scans for side in ("local", "carry")])
