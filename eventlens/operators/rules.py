@@ -50,16 +50,28 @@ def enrich_as_of(facts: DataFrame, rules: DataFrame, key: str = "area_key", code
     non-NULL rule code in the key's prefix.  Later rules never revise an
     earlier fact.  Repeated fact copies (equal ``order``) count once.
     """
+    merged = with_rules(facts, rules, key, code, order, overrides)
+    return codes_as_of(merged, None, key, code, order, rows_per_chunk).where("not _is_rule").select(
+        *facts.columns, code)
+
+
+def with_rules(facts: DataFrame, rules: DataFrame, key: str = "area_key", code: str = "code",
+               order: str = "seq", overrides: dict[str, int] | None = None) -> DataFrame:
+    """Facts and rules (``_is_rule``) as one table or stream."""
     ov = DEFAULT_OVERRIDES if overrides is None else overrides
-    fact_cols = facts.columns
     f = facts.withColumn("_is_rule", F.lit(False)).withColumn("_rule_code", F.lit(None).cast("int"))
     r = rules.select(F.col(key), F.col(order),
                      _overridden(F.col(key), F.col(code), ov).alias("_rule_code")).withColumn(
         "_is_rule", F.lit(True))
-    for c in fact_cols:
+    for c in facts.columns:
         if c not in r.columns:
             r = r.withColumn(c, F.lit(None).cast(facts.schema[c].dataType))
-    merged = f.unionByName(r.select(*f.columns))
-    scanned = keyed_scan(merged, [key], order, [Scan(code, "last", F.col("_rule_code"))],
-                         rows_per_chunk=rows_per_chunk, dedup_on=[order, "_is_rule"])
-    return scanned.filter(~F.col("_is_rule")).select(*fact_cols, code)
+    return f.unionByName(r.select(*f.columns))
+
+
+def codes_as_of(merged: DataFrame, carried: DataFrame | None = None, key: str = "area_key", code: str = "code",
+                order: str = "seq", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Each row of :func:`with_rules` with its key's current code; ``carried`` is the rule table before them."""
+    return keyed_scan(merged, [key], order, [Scan(code, "last", F.col("_rule_code"))],
+                      rows_per_chunk=rows_per_chunk, dedup_on=[order, "_is_rule"],
+                      carried=carried)

@@ -6,8 +6,8 @@ convention: a change table with a key column, a value column and a unique
 arrival id (``seq``); rows repeating an earlier ``seq`` are copies and count
 once; rows whose key or value is NULL are skipped.  All of them are built on
 :func:`eventlens.operators.scan.keyed_scan`, so a hot key is spread over many
-tasks instead of one.  The streaming forms in :mod:`eventlens.streaming.running`
-produce the same rows for any split of the input into micro-batches.
+tasks instead of one.  ``carried`` is each key's state after earlier input (see
+:mod:`eventlens.streaming.carried`, which runs these operators on a stream).
 """
 
 from __future__ import annotations
@@ -26,22 +26,24 @@ def clean_changes(df: DataFrame, key: str = "area_key", value: str = "delta") ->
 
 def running_sum(df: DataFrame, key: str = "area_key", value: str = "delta", order: str = "seq",
                 out: str = "total", keys: list[str] | None = None,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                carried: DataFrame | None = None) -> DataFrame:
     """``out`` = sum of ``value`` over the key's rows up to and including this one."""
     src = clean_changes(df, key, value)
     return keyed_scan(src, keys or [key], order,
                       [Scan(out, "sum", F.col(value).cast("long"))],
-                      rows_per_chunk=rows_per_chunk, dedup_on=[order])
+                      rows_per_chunk=rows_per_chunk, dedup_on=[order], carried=carried)
 
 
 def running_sum_history(df: DataFrame, key: str = "area_key", value: str = "delta",
-                        order: str = "seq", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                        order: str = "seq", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                        carried: DataFrame | None = None) -> DataFrame:
     """Running total plus ``history_len``: how many totals the key's history holds."""
     src = clean_changes(df, key, value)
     return keyed_scan(src, [key], order,
                       [Scan("total", "sum", F.col(value).cast("long")),
                        Scan("history_len", "count", F.lit(1))],
-                      rows_per_chunk=rows_per_chunk, dedup_on=[order])
+                      rows_per_chunk=rows_per_chunk, dedup_on=[order], carried=carried)
 
 
 REDUCERS = {"sum": "sum", "min": "min", "max": "max"}
@@ -49,7 +51,8 @@ REDUCERS = {"sum": "sum", "min": "min", "max": "max"}
 
 def running_reduce(df: DataFrame, key: str = "area_key", value: str = "delta", order: str = "seq",
                    op: str = "sum", out: str = "value",
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                   carried: DataFrame | None = None) -> DataFrame:
     """Fold each key's values with an associative binary operator, emitting after every row.
 
     ``op`` is ``sum``, ``min`` or ``max``; associativity is what lets the
@@ -59,14 +62,15 @@ def running_reduce(df: DataFrame, key: str = "area_key", value: str = "delta", o
         raise ValueError(f"unsupported reduce operator {op!r}; use one of {sorted(REDUCERS)}")
     src = clean_changes(df, key, value)
     return keyed_scan(src, [key], order, [Scan(out, REDUCERS[op], F.col(value).cast("long"))],
-                      rows_per_chunk=rows_per_chunk, dedup_on=[order])
+                      rows_per_chunk=rows_per_chunk, dedup_on=[order], carried=carried)
 
 
 def running_aggregate(df: DataFrame, key: str, order: str,
                       accumulators: dict[str, tuple[str, Column]],
                       result: dict[str, Column],
                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                      required: list[str] | None = None) -> DataFrame:
+                      required: list[str] | None = None,
+                      carried: DataFrame | None = None) -> DataFrame:
     """Fold rows through an accumulator (create, add, result) and emit the result after each row.
 
     ``accumulators`` maps an accumulator field to ``(kind, input column)``
@@ -80,23 +84,28 @@ def running_aggregate(df: DataFrame, key: str, order: str,
         src = src.filter(F.col(c).isNotNull())
     scans = [Scan(name, kind, expr) for name, (kind, expr) in accumulators.items()]
     scanned = keyed_scan(src, [key], order, scans, rows_per_chunk=rows_per_chunk,
-                         dedup_on=[order])
+                         dedup_on=[order], carried=carried)
     return scanned.withColumns(result)
 
 
 def running_extremes(df: DataFrame, key: str = "area_key", value: str = "delta",
-                     order: str = "seq", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                     order: str = "seq", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                     carried: DataFrame | None = None) -> DataFrame:
     """Running min and max of ``value`` and the earliest arrival holding each.
 
     The minimum is the smallest ``(value, seq)`` pair; the maximum is the
     largest ``(value, -seq)`` pair, so ties go to the earliest row in both.
     """
     src = clean_changes(df, key, value)
+    if carried is not None:
+        carried = carried.select(
+            key, F.struct(F.col(f"min_{value}").alias("v"), F.col(f"min_{order}").alias("s")).alias("_min"),
+            F.struct(F.col(f"max_{value}").alias("v"), (-F.col(f"max_{order}")).alias("s")).alias("_max"))
     scanned = keyed_scan(
         src, [key], order,
         [Scan("_min", "min", F.struct(F.col(value).alias("v"), F.col(order).alias("s"))),
          Scan("_max", "max", F.struct(F.col(value).alias("v"), (-F.col(order)).alias("s")))],
-        rows_per_chunk=rows_per_chunk, dedup_on=[order])
+        rows_per_chunk=rows_per_chunk, dedup_on=[order], carried=carried)
     return (scanned
             .withColumn(f"min_{value}", F.col("_min.v"))
             .withColumn(f"max_{value}", F.col("_max.v"))
@@ -107,7 +116,8 @@ def running_extremes(df: DataFrame, key: str = "area_key", value: str = "delta",
 
 def running_sum_floored(df: DataFrame, key: str = "area_key", value: str = "delta",
                         order: str = "seq", floor: int = 0, out: str = "total",
-                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                        carried: DataFrame | None = None) -> DataFrame:
     """``total = max(total + value, floor)`` per key, starting from ``floor``.
 
     With ``S`` the plain running sum, the floored total is
@@ -120,8 +130,12 @@ def running_sum_floored(df: DataFrame, key: str = "area_key", value: str = "delt
     local = (rows.withColumn("_s", F.sum(F.col(value).cast("long")).over(so_far))
              .withColumn("_low", F.min("_s").over(so_far)))
     before = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (local.groupBy(*part).agg(F.sum(F.col(value).cast("long")).alias("sum"), F.min("_s").alias("low"))
-             .withColumn("_s0", F.coalesce(F.sum("sum").over(before), F.lit(0)))
+    ranges = local.groupBy(*part).agg(F.sum(F.col(value).cast("long")).alias("sum"), F.min("_s").alias("low"))
+    if carried is not None:  # as if one row had brought the total up to where it is
+        reached = F.col(out) - F.lit(floor)
+        ranges = ranges.unionByName(carried.select(
+            key, F.lit(-1).cast("long").alias(CHUNK), reached.alias("sum"), reached.alias("low")))
+    carry = (ranges.withColumn("_s0", F.coalesce(F.sum("sum").over(before), F.lit(0)))
              .withColumn("_low0", F.min(F.col("_s0") + F.col("low")).over(before))
              .select(*part, "_s0", "_low0"))
     lowest = F.least(F.lit(0), F.col("_low0"), F.col("_s0") + F.col("_low"))
@@ -172,9 +186,10 @@ def running_sum_ttl(df: DataFrame, key: str = "area_key", value: str = "delta",
 
 
 def running_risk_level(df: DataFrame, key: str = "area_key", value: str = "delta",
-                       order: str = "seq", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                       order: str = "seq", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                       carried: DataFrame | None = None) -> DataFrame:
     """Running total and the risk level of that total, for every row."""
-    return running_sum(df, key, value, order, rows_per_chunk=rows_per_chunk).withColumn(
+    return running_sum(df, key, value, order, rows_per_chunk=rows_per_chunk, carried=carried).withColumn(
         "level", risk_level(F.col("total")))
 
 

@@ -58,13 +58,16 @@ def order_arrivals(records: DataFrame, window_ms: int = WINDOW_MS,
 
 
 def on_time_windows(arrivals: DataFrame) -> DataFrame:
-    """Every product window the stream emits: on-time revenue and product name."""
+    """Every product window the stream emits: on-time revenue and product name.
+
+    Revenue of more than 13 integer digits does not fit the sales table and is NULL there.
+    """
     ontime = arrivals.filter(F.col("valid") & ~F.col("late"))
     return (ontime.groupBy("goodsId", "window_start")
             .agg(F.sum("amount").alias("amount"))
             .select(F.col("goodsId").cast("long").alias("goodsId"),
                     goods_name(F.col("goodsId")).alias("goodsName"),
-                    F.col("amount").cast("decimal(23,10)").alias("amount"),
+                    F.col("amount").try_cast("decimal(23,10)").alias("amount"),
                     F.col("window_start").alias("rowtime")))
 
 

@@ -8,10 +8,15 @@ session's checkpoint root, and returns the resulting table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventlens.operators import running
+from eventlens.operators.buffered import complete_groups, numbered_rows
+from eventlens.operators.rules import codes_as_of, with_rules
 from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table
 from eventlens.sources.topics import read_topic_stream, stream_path
+from eventlens.streaming.carried import CarriedState
 
 
 def product_sales_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -109,3 +114,80 @@ def city_risk_wall_clock_live(spark: SparkSession, root: str) -> DataFrame:
     run_until_quiet(windows.writeStream.outputMode("append").foreachBatch(job.process),
                 f"{work}/checkpoint")
     return job.documents()
+
+
+def _carried(spark: SparkSession, root: str, label: str, operator, keys: list[str], state: list[str],
+             work: str | None, stream: DataFrame | None = None, record: list[str] | None = None) -> CarriedState:
+    """Take in what the stream has to offer; with the ``work`` folder of an earlier run, go on from there."""
+    work = work or new_work_dir(spark, label)
+    job = CarriedState(spark, f"{work}/state", operator, keys, state, record=record)
+    job.run(_deltas_stream(spark, root) if stream is None else stream, f"{work}/checkpoint")
+    return job
+
+
+def running_history(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Each area's running total and the length of its history, kept across restarts."""
+    job = _carried(spark, root, "history", lambda rows, carried: running.running_sum_history(rows, carried=carried),
+                   ["area_key"], ["total", "history_len"], work)
+    return job.rows().select("seq", "area_key", "total", "history_len")
+
+
+def running_entries(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Running totals per area and task, kept across restarts."""
+    keys = ["area_key", "task_index"]
+    job = _carried(spark, root, "entries", lambda rows, carried: running.running_sum(
+        rows.where("task_index is not null"), keys=keys, carried=carried), keys, ["total"], work)
+    return job.rows().select("seq", "area_key", "task_index", "total")
+
+
+def running_reduced(spark: SparkSession, root: str, work: str | None = None, op: str = "sum") -> DataFrame:
+    """Each area's changes folded with ``op``, kept across restarts."""
+    job = _carried(spark, root, "reduced", lambda rows, carried: running.running_reduce(rows, op=op, carried=carried),
+                   ["area_key"], ["value"], work)
+    return job.rows().select("seq", "area_key", "value")
+
+
+def running_accumulated(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Each area's accumulator (key, sum of changes) after every row, kept across restarts."""
+    fields = {"acc_key": ("last", F.col("area_key")), "acc_sum": ("sum", F.col("delta").cast("long"))}
+    result = {"result_key": F.col("acc_key"), "result_value": F.col("acc_sum")}
+    job = _carried(spark, root, "accumulated", lambda rows, carried: running.running_aggregate(
+        rows, "area_key", "seq", fields, result, required=["area_key", "delta"], carried=carried),
+        ["area_key"], list(fields), work)
+    return job.rows().select("seq", "result_key", "result_value")
+
+
+def running_expiring(spark: SparkSession, root: str, work: str | None = None, ttl_ms: int = 60_000) -> DataFrame:
+    """Each area's running total since its last silence of ``ttl_ms`` or more, kept across restarts."""
+    job = _carried(spark, root, "expiring", lambda rows, carried: running.running_sum_ttl(
+        rows, ttl_ms=ttl_ms, carried=carried), ["area_key"], ["total", "ts_ms"], work)
+    return job.rows().select("seq", "area_key", "delta", "total")
+
+
+def enriched_by_rules(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Each change with the code its area had when it arrived; the rule table is kept across restarts."""
+    facts = _deltas_stream(spark, root).where("area_key is not null").select("seq", "area_key", "delta", "ts_ms")
+    rules = read_table(spark, root, "area_rules")
+    merged = with_rules(facts, spark.readStream.schema(rules.schema).parquet(stream_path(root, "area_rules")))
+    job = _carried(spark, root, "enriched", codes_as_of, ["area_key"], ["code"], work, merged, ["seq", "_is_rule"])
+    return job.rows().where("not _is_rule").select("seq", "code", "delta", "ts_ms")
+
+
+def _released(spark: SparkSession, root: str, work: str | None, shard: str, stream: DataFrame, n: int) -> DataFrame:
+    job = _carried(spark, root, "released", lambda rows, carried: numbered_rows(rows, carried, shard),
+                   [shard], ["_number"], work, stream)
+    rows = job.rows()
+    return complete_groups(rows, rows.groupBy(shard).agg(F.max("_number").alias("_rows")), shard, n).select(
+        "seq", shard, "area_key", "delta", "group_no")
+
+
+def released_groups(spark: SparkSession, root: str, work: str | None = None, n: int = 10) -> DataFrame:
+    """Changes released per task in groups of ``n``; the rest stay buffered, across restarts too."""
+    return _released(spark, root, work, "task_index", _deltas_stream(spark, root), n)
+
+
+def released_groups_by_shard(spark: SparkSession, root: str, work: str | None = None, n: int = 10,
+                             shards: int = 2) -> DataFrame:
+    """The same with tasks dealt to ``shards`` buffers."""
+    shard = F.pmod(F.col("task_index"), F.lit(shards)).cast("int")
+    return _released(spark, root, work, "shard", _deltas_stream(spark, root).withColumn("shard", shard), n)

@@ -1,10 +1,10 @@
 """Database sinks over JDBC (needs the database's driver jar on the classpath).
 
-* :func:`append_batch` inserts a micro-batch and records its id in a journal
-  table inside the same database, so a replayed batch is skipped - appends
-  without a key stay exactly-once.
+* :func:`append_batch` copies a micro-batch from a staging table and records its id
+  in a journal, both in one transaction of the database, so a replayed batch is
+  skipped - appends without a key stay exactly-once.
 * :func:`upsert_batch` writes the batch to a staging table and merges it into
-  the target on the key columns with one ``MERGE`` statement run by the
+  the target on the key columns with one statement run by the
   database; rows whose order column is not newer than the stored one are left
   alone, so replays never move a key back.
 
@@ -27,29 +27,35 @@ def _connection(spark: SparkSession, url: str, props: dict):
 
 
 def _execute(spark: SparkSession, url: str, props: dict, statements: list[str]) -> None:
+    """Run all statements in one transaction."""
     conn = _connection(spark, url, props)
     try:
+        conn.setAutoCommit(False)
         stmt = conn.createStatement()
         for sql in statements:
             stmt.execute(sql)
         stmt.close()
+        conn.commit()
     finally:
-        conn.close()
+        conn.close()  # without a commit, this rolls back
 
 
 def _already_applied(spark: SparkSession, url: str, props: dict, job: str, batch_id: int) -> bool:
-    query = f"(SELECT batch_id FROM {JOURNAL} WHERE job = '{job}' AND batch_id = {int(batch_id)}) j"
-    try:
-        return spark.read.jdbc(url, query, properties=props).count() > 0
-    except Exception as exc:  # the journal does not exist yet
-        if "exist" in str(exc).lower() or "not found" in str(exc).lower():
-            return False
-        raise
+    # appending no rows makes the journal where there is none yet
+    spark.createDataFrame([], "job string, batch_id long").write.jdbc(url, JOURNAL, mode="append", properties=props)
+    query = f"(SELECT batch_id FROM {JOURNAL} WHERE job = {_text(job)} AND batch_id = {int(batch_id)}) j"
+    return not spark.read.jdbc(url, query, properties=props).isEmpty()
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
 
 
-def _record(spark: SparkSession, url: str, props: dict, job: str, batch_id: int) -> None:
-    journal = spark.createDataFrame([(job, int(batch_id))], "job string, batch_id long")
-    journal.write.jdbc(url, JOURNAL, mode="append", properties=props)
+def append_statements(table: str, staging: str, columns: list[str], job: str, batch_id: int) -> list[str]:
+    """Statements that add the staged rows and record the batch; run them in one transaction."""
+    names = ", ".join(columns)
+    return [f"INSERT INTO {JOURNAL} (job, batch_id) VALUES ({_text(job)}, {int(batch_id)})",
+            f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"]
 
 
 def append_batch(df: DataFrame, batch_id: int, url: str, table: str, props: dict,
@@ -58,21 +64,34 @@ def append_batch(df: DataFrame, batch_id: int, url: str, table: str, props: dict
     spark = df.sparkSession
     if _already_applied(spark, url, props, job, batch_id):
         return
-    df.write.jdbc(url, table, mode="append", properties=props)
-    _record(spark, url, props, job, batch_id)
+    staging = f"{table}_appended"
+    df.write.jdbc(url, staging, mode="overwrite", properties=props)
+    _execute(spark, url, props, append_statements(table, staging, df.columns, job, batch_id))
+
+
+def upsert_statement(url: str, table: str, staging: str, columns: list[str], keys: list[str], order: str) -> str:
+    """One statement that merges the staged rows into ``table`` in the dialect of the database at ``url``.
+
+    MySQL and MariaDB have no ``MERGE``; there, ``table`` needs a unique index on ``keys``.
+    """
+    names = ", ".join(columns)
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        # assignments run from left to right, so the order column, which the others look at, goes last
+        changed = [c for c in columns if c not in keys and c != order] + [order]
+        newer = f"{order} IS NULL OR VALUES({order}) > {order}"
+        sets = ", ".join(f"{c} = IF({newer}, VALUES({c}), {c})" for c in changed)
+        return f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} ON DUPLICATE KEY UPDATE {sets}"
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
+    values = ", ".join(f"s.{c}" for c in columns)
+    return (f"MERGE INTO {table} t USING {staging} s ON ({on}) "
+            f"WHEN MATCHED AND (t.{order} IS NULL OR s.{order} > t.{order}) THEN UPDATE SET {sets} "
+            f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})")
 
 
 def upsert_batch(df: DataFrame, batch_id: int, url: str, table: str, keys: list[str],
                  order: str, props: dict) -> None:
     """Merge one row per key into ``table``, never replacing a newer row with an older one."""
-    spark = df.sparkSession
     staging = f"{table}_staging"
     df.write.jdbc(url, staging, mode="overwrite", properties=props)
-    cols = df.columns
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    sets = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
-    values = ", ".join(f"s.{c}" for c in cols)
-    _execute(spark, url, props, [
-        f"MERGE INTO {table} t USING {staging} s ON ({on}) "
-        f"WHEN MATCHED AND (t.{order} IS NULL OR s.{order} > t.{order}) THEN UPDATE SET {sets} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({values})"])
+    _execute(df.sparkSession, url, props, [upsert_statement(url, table, staging, df.columns, keys, order)])

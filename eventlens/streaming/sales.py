@@ -82,7 +82,7 @@ class ProductSalesJob:
     def _emit(self, sales: DataFrame, closed: DataFrame) -> DataFrame:
         rows = closed.select(F.col("goodsId").cast("long").alias("goodsId"),
                              goods_name(F.col("goodsId")).alias("goodsName"),
-                             F.col("amount").cast("decimal(23,10)").alias("amount"),
+                             F.col("amount").try_cast("decimal(23,10)").alias("amount"),
                              F.col("window_start").alias("rowtime"))
         newer = newest_updates(sales.select("goodsId", "rowtime"), rows, ["goodsId"], "rowtime")
         return merge_upsert(sales, newer, ["goodsId"], ["goodsName", "amount", "rowtime"])

@@ -29,7 +29,7 @@ def product_windows_stream(orders: DataFrame, size: str = "5 seconds",
             .agg(F.sum("amount").alias("amount"))
             .select(F.col("goodsId").cast("long").alias("goodsId"),
                     goods_name(F.col("goodsId")).alias("goodsName"),
-                    F.col("amount").cast("decimal(23,10)").alias("amount"),
+                    F.col("amount").try_cast("decimal(23,10)").alias("amount"),
                     F.col("window.start").alias("rowtime")))
 
 
