@@ -1,9 +1,9 @@
 """Removal of boilerplate lines that many sites share, with DataFrame functions only.
 
-Each line is known by 128 bits of hash.  A HyperLogLog sketch per line counts the
-distinct sites that carry it; sketches are merged by aggregation, so a line that stands on every
-page never meets in one task.  Lines whose estimate is too near the threshold to tell
-get an exact distinct count.
+Each line is known by 128 bits of hash.  HyperLogLog sketches per line count the distinct
+sites and the distinct texts that carry it; sketches are merged by aggregation, so a line that stands on
+every page never meets in one task.  Lines with an estimate too near the threshold to tell
+get exact distinct counts.
 """
 
 from __future__ import annotations
@@ -25,27 +25,28 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 
 def line_sites(docs: DataFrame, text_col: str, site_col: str) -> DataFrame:
-    """One row per distinct text and non-blank line in it: ``line``, ``text`` (hashes) and ``site``.
-
-    A text that was copied whole, to however many sites, stands for one site: copies of
-    a page are a matter for document deduplication, and don't make its lines boilerplate.
-    """
+    """One row per distinct text, site that has it, and non-blank line in it: ``line``, ``text`` (hashes) and ``site``."""
     lines = docs.select(text_key(F.col(text_col)).alias("text"), F.col(site_col).alias("site"),
                         F.explode(F.array_distinct(F.split(text_col, "\n", -1))).alias("line"))
     return (lines.where(F.btrim("line", F.lit(BLANKS)) != "")
-            .groupBy(text_key(F.col("line")).alias("line"), "text").agg(F.min("site").alias("site")))
+            .select(text_key(F.col("line")).alias("line"), "text", "site").distinct())
 
 
 def boilerplate(sites: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """The ``line`` hashes that at least ``min_sites`` distinct sites carry."""
+    """The ``line`` hashes that at least ``min_sites`` distinct sites carry, in as many distinct texts.
+
+    A text that was copied whole, to however many sites, is one text: copies of a page are a
+    matter for document deduplication, and don't make its lines boilerplate.
+    """
     doubt = max(1.0, 4 * SKETCH_ERROR * min_sites)
-    spread = (sites.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
-              .select("line", F.hll_sketch_estimate("sketch").alias("estimate"))
+    counts = [F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS))) for c in ("site", "text.a")]
+    spread = (sites.groupBy("line").agg(F.least(*counts).alias("estimate"))
               .where(F.col("estimate") >= min_sites - doubt))
     spread = stored(spread, "line-spread")
     near = spread.where(F.col("estimate") <= min_sites + doubt).select("line")
-    exact = (sites.join(near, "line", "left_semi").groupBy("line", "site").count()
-             .groupBy("line").agg(F.count("site").alias("n")).where(F.col("n") >= min_sites))
+    exact = (sites.join(near, "line", "left_semi").groupBy("line")
+             .agg(F.least(F.count_distinct("site"), F.count_distinct("text")).alias("n"))
+             .where(F.col("n") >= min_sites))
     return spread.where(F.col("estimate") > min_sites + doubt).select("line").union(exact.select("line"))
 
 

@@ -7,16 +7,13 @@ from tests.llm.rows import documents, odd_texts
 
 
 def by_hand(texts, sites, least):
-    one_site = {}
+    carriers, pages = defaultdict(set), defaultdict(set)
     for t, s in zip(texts, sites, strict=True):
-        if t is not None:
-            one_site[t] = min(filter(None, (one_site.get(t), s)), default=None)
-    carriers = defaultdict(set)
-    for t, s in one_site.items():
-        for line in t.split("\n"):
-            if line.strip(" \t\n\x0b\x0c\r") and s:
-                carriers[line].add(s)
-    frame = {line for line, s in carriers.items() if len(s) >= least}
+        for line in (t or "").split("\n"):
+            if line.strip(" \t\n\x0b\x0c\r"):
+                carriers[line] |= {s} - {None}
+                pages[line].add(t)
+    frame = {line for line, s in carriers.items() if min(len(s), len(pages[line])) >= least}
     out = []
     for t in texts:
         rest = t and "\n".join(x for x in t.split("\n") if x not in frame)
@@ -40,6 +37,13 @@ def test_lines_of_many_sites_go(spark):
     assert without_boilerplate(documents(spark, [])).count() == 0
 
 
+def test_pages_republished_by_one_site_count_for_their_own_sites(spark):
+    texts = [f"shared footer\nown text {i}" for i in range(12)] * 2 + ["copied page\nwith two lines"] * 12
+    sites = [f"site{i}" for i in range(12)] + ["a hub"] * 12 + [f"site{i}" for i in range(12)]
+    rows = without_boilerplate(documents(spark, texts, sources=sites)).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate([f"own text {i}" for i in range(12)] * 2 + texts[24:]))
+
+
 @pytest.mark.parametrize("least", [50, 300])
 def test_counts_near_the_threshold_are_exact(spark, least):
     lines = [(n, s) for n in (least - 1, least, least + 1, 2 * least) for s in range(n)]
