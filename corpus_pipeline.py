@@ -24,8 +24,10 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language; those that are null or have no letter go."""
-    found = language.language_of(F.col("text"), language.learned(docs))
-    return docs.where(found["lang_pred"] != language.UNKNOWN)
+    model = language.learned(docs)
+    if not model.languages:  # without labels no text can be told a language, but it still has one
+        return docs.where(language.has_letter(F.col("text")))
+    return docs.where(language.language_of(F.col("text"), model)["lang_pred"] != language.UNKNOWN)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -194,6 +194,16 @@ def learned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     return LanguageModel(languages, both[:BUCKETS], both[BUCKETS:])
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text can be in any language; false for null."""
+
+    @F.pandas_udf("boolean")
+    def read(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+
+    return read(text)
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang_pred``, ``score`` (0 to 1) and ``spans`` for a column of texts.
 

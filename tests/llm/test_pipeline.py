@@ -1,7 +1,7 @@
 import random
 
 import corpus_pipeline
-from tests.llm.rows import odd_texts, words
+from tests.llm.rows import documents, odd_texts, words
 
 
 def test_stages_keep_columns_and_take_effect(spark, tmp_path):
@@ -28,6 +28,15 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == found[5].count()
 
 
+def test_unlabelled_documents_stay(spark):
+    texts = [*odd_texts(), "123 456", "½ _ 7", "речь", "語"]
+    docs = documents(spark, texts)
+    assert docs.where("lang is not null").count() == 0
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {i for i, t in enumerate(texts) if t and any(c.isalpha() for c in t)}
+    assert len(kept) == len(texts) - 6
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
