@@ -8,6 +8,7 @@ their cosine in double precision; a pair is counted in the first table that it s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,33 +18,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import components
-from eventlens.llm.tables import by_cell, meeting_cells, smallest_labels, stored, text_key, whole_groups
+from eventlens.llm.tables import CELL_ROWS, by_cell, meeting_cells, smallest_labels, stored, text_key, whole_groups
 
 COSINE = 0.9
-#: Tables, and bits of each table's key.  By the angle of a pair, some table joins it with
-#: probability 1 - (1 - (1 - angle / pi) ** KEY_BITS) ** TABLES for random rotations.
-TABLES = 24
-KEY_BITS = 16
+#: Share of the pairs exactly at the threshold that some table is to join, and the bits of a table's key, at least.
+RECALL = 0.99
+KEY_BITS = 12
+#: Vectors with so strong a common direction that centred codes need more tables than this are not centred.
+MOST_TABLES = 128
 #: Vectors that the rotations are learned from, and steps of learning.
 SAMPLE = 20_000
 STEPS = 30
 BLOCK = 1024
 
 
-def learn_rotations(sample: np.ndarray, bits: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    """The mean, and a matrix whose columns give ``bits`` code bits of a centred unit vector."""
-    mean = sample.mean(axis=0)
-    centred = sample - mean
+def tables_for(cosine: float, key_bits: int, common: float = 0.0) -> int:
+    """How many tables join a pair at ``cosine`` with probability RECALL, for random rotations.
+
+    ``common`` is the squared length of the mean that unit vectors are centred by; it widens their angles.
+    """
+    centred = (cosine - common) / max(1 - common, 1e-9)
+    same_key = (1 - math.acos(min(1.0, max(-1.0, centred))) / math.pi) ** key_bits
+    return math.ceil(math.log(1 - RECALL) / math.log1p(-min(RECALL, max(same_key, 1e-9))))
+
+
+def learn_rotations(centred: np.ndarray, bits: int, seed: int = 7) -> np.ndarray:
+    """A matrix whose columns give ``bits`` code bits of a centred unit vector."""
     rng, found = np.random.default_rng(seed), []
     _, _, axes = np.linalg.svd(centred.T @ centred)
-    projected, size = centred @ axes.T, sample.shape[1]
+    projected, size = centred @ axes.T, centred.shape[1]
     while sum(r.shape[1] for r in found) < bits:
         turn, _ = np.linalg.qr(rng.normal(size=(size, size)))
         for _ in range(STEPS):
             u, _, v = np.linalg.svd(np.where(projected @ turn > 0, 1.0, -1.0).T @ projected)
             turn = (u @ v).T
         found.append(axes.T @ turn)
-    return mean, np.concatenate(found, axis=1)[:, :bits]
+    return np.concatenate(found, axis=1)[:, :bits]
 
 
 def _usable(vector: Column) -> Column:
@@ -80,7 +90,7 @@ def _cell_links(units: np.ndarray, copies: np.ndarray, keys: np.ndarray, table:
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           cosine: float = COSINE, tables: int = TABLES, key_bits: int = KEY_BITS) -> DataFrame:
+                           cosine: float = COSINE) -> DataFrame:
     """``id_col``, ``n_links``, ``component_id`` and ``kept`` of every row.
 
     ``n_links`` counts the other rows whose cosine with this one is at least ``cosine``,
@@ -99,8 +109,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     lengths, counts = np.unique([len(v) for v in sample], return_counts=True)
     size = int(lengths[counts.argmax()])
-    mean, turns = learn_rotations(_unit(np.array([v for v in sample if len(v) == size], dtype=np.float64)),
-                                  tables * key_bits)
+    units = _unit(np.array([v for v in sample if len(v) == size], dtype=np.float64))
+    # evenly spread keys then have no more vectors than a cell
+    key_bits = max(KEY_BITS, math.ceil(math.log2(usable.count() / CELL_ROWS)))
+    mean = units.mean(axis=0)
+    tables = tables_for(cosine, key_bits, mean @ mean)
+    if tables > MOST_TABLES:
+        mean, tables = np.zeros(size), tables_for(cosine, key_bits)
+    turns = learn_rotations(units - mean, tables * key_bits)
 
     @F.pandas_udf("array<int>")
     def substrings(vectors: pd.Series) -> pd.Series:

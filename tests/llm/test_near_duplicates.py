@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from eventlens.llm import tables
@@ -101,6 +102,24 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in rows)
 
 
+@pytest.mark.parametrize("common", [0.0, 0.5, 0.8])
+def test_links_just_above_the_threshold_are_found(spark, common):
+    """Pairs at a cosine of 0.90 to 0.92, among vectors whose mean has the squared length ``common``."""
+    rng = np.random.default_rng(11)
+    a, b = rng.normal(size=(2, 600, 63))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    near = (rng.uniform(0.901, 0.919, (600, 1)) - common) / (1 - common)
+    own = np.sqrt(1 - common) * np.concatenate([a, near * a + np.sqrt(1 - near ** 2) * b])
+    x = np.concatenate([own, np.full((1200, 1), np.sqrt(common))], axis=1)
+    degree = (x @ x.T >= 0.9).sum(axis=1) - 1
+    rows = near_duplicate_vectors(spark.createDataFrame(
+        list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).collect()
+    assert sum(r.n_links for r in rows) >= 0.95 * degree.sum() >= 0.95 * 1200
+    assert all(r.n_links <= degree[r.vec_id] for r in rows)
+
+
 def test_no_usable_vector(spark):
     rows = near_duplicate_vectors(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")).collect()
     assert [tuple(r) for r in rows] == [(1, 0, 1, True)]
