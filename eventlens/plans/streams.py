@@ -16,6 +16,7 @@ from eventlens.operators.rules import codes_as_of, with_rules
 from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table
 from eventlens.sources.topics import read_topic_stream, stream_path
+from eventlens.streaming import expiry
 from eventlens.streaming.carried import CarriedState
 
 
@@ -77,17 +78,6 @@ def cumulative_alerts_processing_time(spark: SparkSession, root: str) -> DataFra
     return _alerts_by_processing_time(spark, root, "cumulative")
 
 
-def running_sum_processing_ttl(spark: SparkSession, root: str) -> DataFrame:
-    """Running totals whose state expires 60 s after its last write by processing time."""
-    from eventlens.streaming.expiry import OUTPUT, running_sum_expiring
-    from eventlens.streaming.runner import run_available
-    work = new_work_dir(spark, "expiring-sums")
-    out = running_sum_expiring(_deltas_stream(spark, root))
-    run_available(out.writeStream.format("parquet").option("path", f"{work}/out"),
-                  f"{work}/checkpoint")
-    return spark.read.schema(OUTPUT).parquet(f"{work}/out")
-
-
 def country_feed_copy(spark: SparkSession, root: str) -> DataFrame:
     """Copy the country topic: append each accepted message once; return the copied rows."""
     from eventlens.sources.topics import FEED_SCHEMA
@@ -164,6 +154,14 @@ def running_expiring(spark: SparkSession, root: str, work: str | None = None, tt
     return job.rows().select("seq", "area_key", "delta", "total")
 
 
+def running_sum_processing_ttl(spark: SparkSession, root: str, work: str | None = None,
+                               ttl_ms: int = 60_000) -> DataFrame:
+    """Running totals whose state expires ``ttl_ms`` after its last write by processing time, kept across restarts."""
+    job = _carried(spark, root, "expiring-sums", lambda rows, carried: expiry.running_sum_expiring(
+        rows, carried, ttl_ms), ["area_key"], expiry.STATE, work)
+    return job.rows().select("seq", "area_key", "delta", "total")
+
+
 def enriched_by_rules(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Each change with the code its area had when it arrived; the rule table is kept across restarts."""
     facts = _deltas_stream(spark, root).where("area_key is not null").select("seq", "area_key", "delta", "ts_ms")

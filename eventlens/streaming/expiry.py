@@ -1,49 +1,25 @@
 """Running totals whose state expires by processing time (a processing-time state TTL).
 
-Each key keeps ``(total, last_write_ms)``; when a key's next rows arrive more
-than ``ttl_ms`` of wall-clock time after its last write, the stored total is
-treated as expired (never read) and the total restarts.  Expiry is checked
-when the key is next touched, so a drained query stops on its own.  Rows applied in one micro-batch share one processing time, so the
-outcome depends on how the input is paced - which is the point of this form;
-the event-time form is :func:`eventlens.operators.running.running_sum_ttl`.
+Rows applied in one micro-batch share one processing time.  A key whose last write is
+``ttl_ms`` or more of wall-clock time ago starts again from nothing, so the outcome depends on
+how the input is paced - which is the point of this form.  The event-time form is
+:func:`eventlens.operators.running.running_sum_ttl`, which does the work here too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-OUTPUT = "seq long, area_key string, delta int, total long"
-STATE = "total long, last_seq long, last_write_ms long"
-
-
-def _processor(ttl_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        now = state.getCurrentProcessingTimeMs()
-        total, last_seq, last_write = state.get if state.exists else (0, None, None)
-        if last_write is not None and now - last_write >= ttl_ms:
-            total = 0
-        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-        if last_seq is not None:
-            pdf = pdf[pdf["seq"] > last_seq]
-        out = []
-        for seq, delta in zip(pdf["seq"].tolist(), pdf["delta"].tolist()):
-            total += int(delta)
-            last_seq = int(seq)
-            out.append((last_seq, key[0], int(delta), total))
-        if out:
-            state.update((total, last_seq, now))
-        yield pd.DataFrame(out, columns=["seq", "area_key", "delta", "total"])
-
-    return step
-
-
-def running_sum_expiring(changes: DataFrame, ttl_ms: int = 60_000) -> DataFrame:
-    clean = changes.filter(F.col("area_key").isNotNull() & F.col("delta").isNotNull()).select(
-        "seq", "area_key", "delta")
-    return clean.groupBy("area_key").applyInPandasWithState(
-        _processor(ttl_ms), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+
+from eventlens.operators.running import running_sum_ttl
+
+#: What a key's last row leaves behind for the next micro-batch.
+STATE = ["total", "written_ms"]
+
+
+def running_sum_expiring(batch: DataFrame, carried: DataFrame | None, ttl_ms: int = 60_000) -> DataFrame:
+    """The rows of a micro-batch with ``total`` and ``written_ms``, the time at which they are applied."""
+    now = F.lit(time.time_ns() // 1_000_000)
+    return running_sum_ttl(batch.withColumn("written_ms", now), ts="written_ms", ttl_ms=ttl_ms, carried=carried)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import running
 from eventlens.plans import areas, streams
+from eventlens.streaming import expiry
 from eventlens.streaming.carried import CarriedState
 
 JOBS = {
@@ -66,3 +67,14 @@ def test_a_row_with_a_lower_id_counts_when_it_arrives(spark):
     for batch_id, rows in enumerate([[(10, "a", 1), (10, "a", 1)], [(5, "a", 2), (10, "a", 1)], [(11, "b", 4)], []]):
         job.process(spark.createDataFrame(rows, "seq long, area_key string, delta int"), batch_id)
     assert _rows(job.rows().select("seq", "total")) == [(10, 1), (11, 4), (5, 3)]
+
+
+def test_totals_expire_by_the_clock_and_lose_no_row(spark, monkeypatch):
+    clock = iter([1_000, 60_999, 121_000])
+    monkeypatch.setattr(expiry.time, "time_ns", lambda: next(clock) * 1_000_000)
+    root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for rows in [[(10, "a", 1), (11, "b", 1)], [(5, "a", 2), (10, "a", 1)], [(12, "a", 4), (13, "a", 8)]]:
+        (spark.createDataFrame(rows, "seq long, area_key string, delta int").coalesce(1)
+         .write.mode("append").parquet(f"{root}/area_deltas.parquet"))
+        found = streams.running_sum_processing_ttl(spark, root, work)
+    assert _rows(found.select("seq", "total")) == [(10, 1), (11, 1), (12, 4), (13, 12), (5, 3)]
