@@ -37,7 +37,7 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 def land_lines_stream(lines: DataFrame) -> DataFrame:
     """Landed rows of a log-line stream (see :func:`eventlens.plans.logs.landing_rows`)."""
     from eventlens.plans.logs import landing_rows
-    return landing_rows(lines.dropDuplicates(["line_id"]))
+    return landing_rows(lines)
 
 
 def land_available(spark: SparkSession, source_dir: str, landing_dir: str, checkpoint: str,

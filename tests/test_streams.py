@@ -106,3 +106,15 @@ def test_log_landing_stream_resumes_without_repeats(spark, data_root):
     got = read_landing(spark, f"{work}/landing").select(
         "line_id", "partdate", "date", "country", "area", "line")
     assert _rows(got) == _rows(landing_rows(table))
+
+
+def test_late_lines_join_those_landed_for_their_hour(spark):
+    from eventlens.plans.logs import log_landing
+    root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for ids in ([1, 2], [2, 3]):  # made-up log lines of one hour; line 2 comes twice
+        (spark.range(1).selectExpr(f"explode(array({ids[0]}L, {ids[1]}L)) AS line_id").selectExpr(
+            "line_id", """'2021-03-04 05:06:07 content:{"country":"x","area":"y"}' AS value""",
+            "timestamp'2021-03-04 05:10:00' AS received_at")
+         .coalesce(1).write.mode("append").parquet(f"{root}/app_log.parquet"))
+        found = log_landing(spark, root, work)
+    assert _rows(found.select("line_id", "partdate")) == [(i, "2021030405") for i in (1, 2, 3)]
