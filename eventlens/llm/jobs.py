@@ -11,12 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import embeddings, language, lines, packing, pieces, quality, repeats, sharding, simhash, toxicity
-from eventlens.llm.tables import held_out
-from eventlens.session import prepare
+from eventlens.llm import (alignment, embeddings, language, lines, packing, pieces, quality, repeats, sharding, simhash,
+                           toxicity, whitening)
+from eventlens.llm.exact import SeenTexts
+from eventlens.llm.tables import held_out, stored
+from eventlens.session import new_work_dir, prepare
+from eventlens.sources.topics import stream_path
 
 SHARDS = 40
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -100,3 +104,36 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two vocabularies' tokens meet in every document, and how usual the links between their ids are."""
+    found = alignment.aligned(table(spark, root, "documents"), tokenizer_path(BYTE_VOCABULARY),
+                              tokenizer_path(PIECE_MODEL), closing_only=True)
+    slim = stored(found.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"), F.size("links").cast("long").alias("n_links"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+        F.arrays_zip("links.a_id", "links.b_id").alias("links")), "aligned")
+    rated = alignment.rated(slim, "row")
+    return slim.drop("links").join(rated, "row", "left").select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links",  # each group ends with one link
+        F.coalesce("n_best", F.lit(0)).cast("long").alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).cast("long").alias("count_sum"), "groups_sha256")
+
+
+def distinct_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays for its text, capital letters A-Z aside."""
+    docs = table(spark, root, "documents")
+    seen = SeenTexts(spark, new_work_dir(spark, "seen-texts"))
+    seen.take_in(stream_path(root, "documents"))
+    return seen.verdicts(docs).select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The eight main components of every vector, whitened: one row per vector and component."""
+    found = whitening.whitened(table(spark, root, "embeddings"))
+    number = F.posexplode(F.arrays_zip("whitened", "explained"))
+    return (found.select("vec_id", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "identity_error", number)
+            .select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained",
+                    "identity_error"))
