@@ -1,16 +1,15 @@
 """Removal of every passage that occurs elsewhere, however it is embedded.
 
 A byte goes if some string of LENGTH bytes that covers it also starts at another place.
-The strings are sorted into buckets as in bucket-pointer refinement of suffix arrays:
-the bucket of a long string is settled by the buckets of its halves, that is by
-the bucket at its own start and the one at a later offset, and each round reuses the
-buckets of the round before (8, 16, 32, .. bytes).  Bucket names are hashes, so that tasks
+Positions are dealt into buckets by the GRAM bytes that follow.  Bucket names are hashes, so that tasks
 agree on them without sorting all positions of the corpus together.
 
 Only few positions leave a task.  Neighbouring strings of LENGTH bytes are represented by the smallest
 GRAM-byte bucket within them, a choice that depends on their content alone.  Strings
 whose representative occurs once are unique.  Where a whole run of neighbours recurs, all of
-it is repeated.  The rest, the edges of repeated passages, is refined down to single strings.
+it is repeated.  The rest, the edges of repeated passages, is refined down to single strings as in
+bucket-pointer refinement of suffix arrays: buckets with more than one position are sorted by the
+bucket at a later offset, and each round reuses the buckets of the round before.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ LENGTH = 400
 FIRST = 8
 GRAM = 64
 #: Different runs with one representative that are refined in one task; more are counted by Spark.
-CROWD = 20_000
+CROWD = 2_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,25 +112,48 @@ def _text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found, held = [], 0
 
 
-def _strings(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every string in the runs of ``group``: its row, its number in the run, its bucket."""
+def recurring(grams: np.ndarray, at: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> np.ndarray:
+    """Which of the strings of ``length`` bytes that start ``at`` some positions start at another of them too.
+
+    ``grams`` names the bucket of the ``gram`` bytes from each position on.
+    """
+    bucket = np.unique(grams, return_inverse=True)[1]
+    while gram < length:
+        step = min(gram, length - gram)
+        open_ = np.flatnonzero(np.bincount(bucket)[bucket[:len(bucket) - step]] > 1)  # others are settled
+        parts = np.unique(bucket[open_] * len(bucket) + bucket[open_ + step], return_inverse=True)[1]
+        bucket, before = bucket.copy(), bucket.max() + 1
+        bucket[open_] = before + parts
+        gram += step
+    return np.bincount(bucket[at])[bucket[at]] > 1
+
+
+def _strings(group: pa.Table) -> tuple[np.ndarray, ...]:
+    """The runs' bytes, and for every string in them its row, its number in the run, and where it starts."""
     data = np.frombuffer(b"".join(group["bytes"].to_pylist()), np.uint8)
     size = group["size"].to_numpy()
     at = np.cumsum(size + LENGTH - 1) - (size + LENGTH - 1)
     row = np.repeat(np.arange(len(size)), size)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-    return row, nth, _refined_pair(buckets(data, LENGTH)[at[row] + nth], group["gram"].to_numpy().view(np.uint64)[row])
+    return data, row, nth, at[row] + nth
+
+
+def _few_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All runs of some representatives at a time: CROWD at most, as all their strings are expanded."""
+    for table in whole_groups(batches, "gram", CROWD):
+        gram = table["gram"].to_numpy()
+        ends, start = np.r_[np.flatnonzero(gram[1:] != gram[:-1]) + 1, len(gram)], 0
+        while start < len(gram):
+            end = int(ends[max(np.searchsorted(ends, start + CROWD, side="right") - 1, np.searchsorted(ends, start, side="right"))])
+            yield table.slice(start, end - start)
+            start = end
 
 
 def _repeated_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of repeated strings, where all runs with one representative are at hand."""
-    for group in whole_groups(batches, "gram", 5_000):
-        row, nth, bucket = _strings(group)
-        order = np.argsort(bucket, kind="stable")
-        same = bucket[order[1:]] == bucket[order[:-1]]
-        twice = np.zeros(len(row) + 1, dtype=bool)
-        twice[order[1:][same]] = twice[order[:-1][same]] = True
-        twice = twice[:-1]
+    for group in _few_runs(batches):
+        data, row, nth, at = _strings(group)
+        twice = recurring(buckets(data, GRAM), at)
         joins = np.r_[False, twice[:-1] & (row[1:] == row[:-1])] & twice
         first = np.flatnonzero(twice & ~joins)
         last = np.flatnonzero(twice & ~np.r_[joins[1:], False])
@@ -146,7 +168,8 @@ def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for at in range(0, batch.num_rows, 1_000):
             group = pa.Table.from_batches([batch.slice(at, 1_000)])
-            row, nth, bucket = _strings(group)
+            data, row, nth, start = _strings(group)
+            bucket = _refined_pair(buckets(data, LENGTH)[start], group["gram"].to_numpy().view(np.uint64)[row])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(group[c].to_numpy()[row]) for c in ("a", "b")]
                 + [pa.array(group["start"].to_numpy()[row] + nth), pa.array(bucket.view(np.int64))],
