@@ -113,7 +113,8 @@ def learned(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col
     share = F.when(F.col("toxic") == 1, SAMPLE / max(1, sizes.get(1, 0))).otherwise(SAMPLE / max(1, sizes.get(0, 0)))
     chosen = known.where(F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1 << 20)) < share * (1 << 20))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = stored(chosen.join(texts, "id").select("toxic", "text"), "labelled-texts")
+    # about SAMPLE ids of each class, so they can go to where the texts are
+    sample = stored(texts.join(F.broadcast(chosen), "id").select("toxic", "text"), "labelled-texts")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
