@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from eventlens.llm.tables import stored
 
 #: Characters of texts that are aligned in one go.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 250_000
 SPACE = "▁"
 #: How a byte-level vocabulary cuts a text before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,11 +41,11 @@ class Rows:
     @classmethod
     def of_runs(cls, ends: np.ndarray, width: int) -> Rows:
         """Row r has a one in every column from the end of row r - 1 up to its own."""
-        return cls(np.r_[0, ends], np.arange(width), np.ones(width, np.int64), width)
+        return cls(np.r_[0, ends], np.arange(width, dtype=np.int32), np.ones(width, np.int32), width)
 
     def row_of(self) -> np.ndarray:
         """The row of every stored value."""
-        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        return np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
 
     def transposed(self) -> Rows:
         order = np.argsort(self.columns, kind="stable")
@@ -57,7 +57,7 @@ class Rows:
         sizes = np.diff(other.starts)[self.columns]
         before = np.cumsum(sizes) - sizes
         at = np.arange(sizes.sum()) + np.repeat(other.starts[self.columns] - before, sizes)
-        place = np.repeat(self.row_of(), sizes) * other.width + other.columns[at]
+        place = np.repeat(self.row_of(), sizes) * np.int64(other.width) + other.columns[at]
         values = np.repeat(self.values, sizes) * other.values[at]
         if (place[1:] < place[:-1]).any():
             order = np.argsort(place, kind="stable")
@@ -150,7 +150,7 @@ class Aligner:
         return list(map(self.marked.__getitem__, out.tolist()))
 
     def align(self, texts: list[str | None]) -> list[tuple[list[int], list[int], str, np.ndarray]]:
-        """Per text: ids of A and B, the spelled-out groups, and its links as columns like those of LINK."""
+        """Per text: ids of A and B, the spelled-out groups, and its links, one row for each of LINKS."""
         spaced = [" " + t if t else "" for t in texts]
         ids = [side.encode(spaced) for side in self.sides]
         for i, text in enumerate(spaced):
@@ -169,23 +169,25 @@ class Aligner:
         link_from = np.searchsorted(row, a_from)
         spelled_from = a_from + b_from
         text_of = np.repeat(np.arange(len(texts)), np.diff(link_from))
-        table = np.stack([row - a_from[text_of], column - b_from[text_of], flat[0][row], flat[1][column],
+        table = np.stack([row - a_from[text_of], column - b_from[text_of], flat[0][row] << 32 | flat[1][column],
                           links.values, closing])
         return [(ids[0][i], ids[1][i], "".join(spelled[spelled_from[i]:spelled_from[i + 1]])[:-1],
                  table[:, link_from[i]:link_from[i + 1]]) for i in range(len(texts))]
 
 
-LINK = T.StructType([T.StructField(n, T.IntegerType()) for n in ("a", "b", "a_id", "b_id", "bytes", "closing")])
+#: What can be told of a text's links: places in A and in B, their ids (A's in the upper 32 bits), the
+#: bytes they share, and whether both end together (1) or not (0).
+LINKS = {"a": T.IntegerType(), "b": T.IntegerType(), "pair": T.LongType(), "bytes": T.IntegerType(), "closing": T.IntegerType()}
 
 
 def aligned(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", text_col: str = "text",
-            closing_only: bool = False) -> DataFrame:
+            links: tuple[str, ...] = tuple(LINKS), closing_only: bool = False) -> DataFrame:
     """``id_col`` and how the tokens of two vocabularies meet in each text, one row per input row.
 
     ``a_file`` is a byte-level BPE vocabulary, ``b_file`` a SentencePiece model; both read the text with a space
     before it.  ``a_ids`` and ``b_ids`` are the tokens, ``groups`` the ids of each group, written
-    ``a1,a2|b1;a3|b2,b3``, and ``links`` the tokens that overlap: places ``a`` and ``b``, their ids, the
-    ``bytes`` they share, and ``closing`` (1 if both end together, else 0; with ``closing_only`` no others are returned).
+    ``a1,a2|b1;a3|b2,b3``, and ``links`` the tokens that overlap, or with ``closing_only`` those that also end
+    together: one array for each name in ``links``, which are keys of LINKS.
     Texts that are null or empty, or that a vocabulary cannot spell out byte by byte, have no tokens.
     Repeated rows are aligned each; other columns are not read.
     """
@@ -196,15 +198,16 @@ def aligned(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", t
     ids = T.ArrayType(T.IntegerType())
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("a_ids", ids),
                            T.StructField("b_ids", ids), T.StructField("groups", T.StringType()),
-                           T.StructField("links", T.ArrayType(LINK))])
+                           T.StructField("links", T.StructType([T.StructField(n, T.ArrayType(LINKS[n])) for n in links]))])
+    wanted = [(list(LINKS).index(n), n, pa.int64() if n == "pair" else pa.int32()) for n in links]
 
     def out(keys: pa.Array, found: list) -> pa.RecordBatch:
-        a_ids, b_ids, spelled, links = zip(*found)
+        a_ids, b_ids, spelled, tables = zip(*found)
         if closing_only:
-            links = [own[:, own[-1] == 1] for own in links]
-        fields = [pa.array(column) for column in np.concatenate(links, axis=1).astype(np.int32)]
-        links = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(own.shape[1] for own in links)]), pa.int32()),
-                                         pa.StructArray.from_arrays(fields, names=LINK.names))
+            tables = [own[:, own[-1] == 1] for own in tables]
+        ends, flat = pa.array(np.cumsum([0, *(own.shape[1] for own in tables)]), pa.int32()), np.concatenate(tables, axis=1)
+        links = pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(ends, pa.array(flat[at], kind)) for at, _, kind in wanted], names=[n for _, n, _ in wanted])
         return pa.RecordBatch.from_arrays(
             [keys, pa.array(a_ids, pa.list_(pa.int32())), pa.array(b_ids, pa.list_(pa.int32())),
              pa.array(spelled, pa.string()), links], names=schema.names)
@@ -223,18 +226,18 @@ def aligned(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", t
     return docs.select(id_col, text_col).mapInArrow(align, schema)
 
 
-def rated(found: DataFrame, row_col: str, links_col: str = "links") -> DataFrame:
+def rated(found: DataFrame, row_col: str, pairs_col: str) -> DataFrame:
     """``row_col``, ``n_best`` and ``count_sum`` of every row with links, judged by how often ids are linked.
 
-    ``links_col`` holds structs with ``a_id`` and ``b_id`` of tokens that end together.  A pair's count is the number of
+    ``pairs_col`` holds the ids of tokens that end together, as in LINKS.  A pair's count is the number of
     links that hold it in all rows; a link is among the best if no other partner of its B id has a higher count.
     """
-    pairs = found.select(row_col, F.explode(links_col).alias("link")).select(row_col, "link.a_id", "link.b_id")
-    counts = pairs.groupBy("a_id", "b_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = stored(counts, "pair-counts")
+    pairs = found.select(row_col, F.explode(pairs_col).alias("pair"))
+    counts = stored(pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")), "pair-counts")
+    counts = counts.withColumn("b_id", F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)))
     best = counts.groupBy("b_id").agg(F.max("n").alias("most"))
-    counts = counts.join(best, "b_id").select("a_id", "b_id", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
+    counts = counts.join(best, "b_id").select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
     # of two tokens that end together one ends with the other's bytes, so there are at most
     # as many pairs as the tokens of both vocabularies have bytes
-    return (pairs.join(F.broadcast(counts), ["a_id", "b_id"]).groupBy(row_col)
+    return (pairs.join(F.broadcast(counts), "pair").groupBy(row_col)
             .agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum")))

@@ -109,14 +109,14 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How two vocabularies' tokens meet in every document, and how usual the links between their ids are."""
     found = alignment.aligned(table(spark, root, "documents"), tokenizer_path(BYTE_VOCABULARY),
-                              tokenizer_path(PIECE_MODEL), closing_only=True)
+                              tokenizer_path(PIECE_MODEL), links=("pair",), closing_only=True)
     slim = stored(found.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.size("a_ids").cast("long").alias("n_a"),
-        F.size("b_ids").cast("long").alias("n_b"), F.size("links").cast("long").alias("n_links"),
+        F.size("b_ids").cast("long").alias("n_b"), F.size("links.pair").cast("long").alias("n_links"),
         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
-        F.arrays_zip("links.a_id", "links.b_id").alias("links")), "aligned")
-    rated = alignment.rated(slim, "row")
-    return slim.drop("links").join(rated, "row", "left").select(
+        F.col("links.pair").alias("pairs")), "aligned")
+    rated = alignment.rated(slim, "row", "pairs")
+    return slim.drop("pairs").join(rated, "row", "left").select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links",  # each group ends with one link
         F.coalesce("n_best", F.lit(0)).cast("long").alias("n_best"),
         F.coalesce("count_sum", F.lit(0)).cast("long").alias("count_sum"), "groups_sha256")

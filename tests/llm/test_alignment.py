@@ -72,7 +72,7 @@ def by_hand(texts):
             k, m = next(n for n, s in enumerate(spans[0]) if s[1] == end) + 1, next(n for n, s in enumerate(spans[1]) if s[1] == end) + 1
             spelled.append(",".join(map(str, x[i:k])) + "|" + ",".join(map(str, y[j:m])))
             i, j = k, m
-        links = [(n, m, x[n], y[m], min(s[1], t[1]) - max(s[0], t[0]), int(s[1] == t[1]))
+        links = [(n, m, x[n] << 32 | y[m], min(s[1], t[1]) - max(s[0], t[0]), int(s[1] == t[1]))
                  for n, s in enumerate(spans[0]) for m, t in enumerate(spans[1]) if s[0] < t[1] and t[0] < s[1]]
         out.append((x, y, ";".join(spelled), links, [(x[n], y[m]) for n, m, *_, closes in links if closes]))
     return out
@@ -93,9 +93,9 @@ def test_aligned_texts_match_a_plain_search(spark):
     for r in found:
         a, b, spelled, links, _ = want[r.doc_id]
         assert (r.a_ids, r.b_ids, r.groups) == (a, b, spelled), texts[r.doc_id]
-        assert [tuple(x) for x in r.links] == links
-    closing = aligned(documents(spark, texts), *FILES, closing_only=True).collect()
-    assert [[tuple(x) for x in r.links] for r in closing] == [[x for x in want[r.doc_id][3] if x[-1]] for r in closing]
+        assert list(zip(*r.links)) == links
+    closing = aligned(documents(spark, texts), *FILES, links=("b", "a"), closing_only=True).collect()
+    assert [list(zip(*r.links)) for r in closing] == [[(x[1], x[0]) for x in want[r.doc_id][3] if x[-1]] for r in closing]
 
 
 def test_link_counts_over_all_documents(spark, tmp_path):
