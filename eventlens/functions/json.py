@@ -1,15 +1,14 @@
 """JSON message decoding as native column expressions.
 
-A message is parsed once into a VARIANT (``try_parse_json``); fields are then
-read from the binary variant without re-parsing the text.  A message counts as
-a JSON object only when it parses, its trimmed text starts with ``{`` and ends
-with ``}``, and it still parses as the only element of an array and as a field: the
-parser alone would accept further text after the object.
+A message is parsed into a VARIANT (``try_parse_json``); fields are then read from the
+binary variant without re-parsing the text.  A message counts as a JSON object only when its
+trimmed text starts with ``{`` and ends with ``}``, and it parses both as the only element of
+an array and as a field: the parser alone would accept further text after the object.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^-?[0-9]+\z"
@@ -21,15 +20,24 @@ def parse(text: Column) -> Column:
     return F.call_function("try_parse_json", text)
 
 
-def is_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is exactly one JSON object (never NULL)."""
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` with ``columns`` added, each evaluated once per row however often it is used later.
+
+    The optimiser would copy the expression of an ordinary column into every column and filter
+    that is built on it.  It doesn't look through a generator, here one that gives one row.
+    """
+    return df.select("*", F.inline_outer(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def with_object(df: DataFrame, text: Column) -> DataFrame:
+    """``df`` with ``_json``, the VARIANT of ``text`` if that is exactly one JSON object (else NULL)."""
     stripped = F.btrim(text, F.lit(" \t\n\r"))
-    listed = parse(F.concat(F.lit("["), text, F.lit("]")))
-    second = F.call_function("try_variant_get", listed, F.lit("$[1]"), F.lit("variant"))
-    alone = (listed.isNotNull() & second.isNull()
-             & parse(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull())
-    braced = parsed.isNotNull() & stripped.startswith("{") & stripped.endswith("}")
-    return F.coalesce(F.when(braced, alone), F.lit(False))
+    braced = stripped.startswith("{") & stripped.endswith("}")
+    df = computed_once(df, {
+        "_list": F.when(braced, parse(F.concat(F.lit("["), text, F.lit("]")))),
+        "_field": F.when(braced, parse(F.concat(F.lit('{"m":'), text, F.lit("}")))).isNotNull()})
+    item = [F.call_function("try_variant_get", F.col("_list"), F.lit(f"$[{i}]"), F.lit("variant")) for i in (0, 1)]
+    return computed_once(df, {"_json": F.when(F.col("_field") & item[1].isNull(), item[0])}).drop("_list", "_field")
 
 
 def path(field: str) -> str:

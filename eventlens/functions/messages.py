@@ -24,8 +24,7 @@ MISSING_FIELD = "missing_field"
 
 
 def _parsed(df: DataFrame, column: str) -> DataFrame:
-    parsed = df.withColumn("_json", J.parse(F.col(column)))
-    return parsed.withColumn("_obj", J.is_object(F.col(column), F.col("_json")))
+    return J.with_object(df, F.col(column)).withColumn("_obj", F.col("_json").isNotNull())
 
 
 def _strict_ints(df: DataFrame, fields: dict[str, str]) -> DataFrame:

@@ -1,8 +1,14 @@
 """Physical plans: no Python in the batch pipelines, pruning reaches the scans, no pair joins."""
 
 import os
+import re
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from eventlens.functions.logs import with_json_fields
+from eventlens.functions.messages import decode_cases, decode_countries, decode_orders
 from eventlens.plans import areas, cases, logs, orders, topics
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -53,3 +59,13 @@ def test_copies_are_removed_without_shuffling_message_text(spark, data_root):
         plan = job(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
         grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
         assert grouped and not any("value#" in line for line in grouped), job.__name__
+
+
+@pytest.mark.parametrize("decode", [decode_orders, decode_cases, decode_countries, with_json_fields])
+def test_messages_are_parsed_once(spark, decode):
+    df = spark.createDataFrame([(1, "{}")], "line_id long, value string")
+    found = decode(df)
+    used = [F.col(c) for c in found.columns if c not in df.columns]
+    plan = found.filter(F.coalesce(*[c.cast("string") for c in used]) != "x").select(*used, *[c.isNull() for c in used])
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < len(re.findall("parse_json|parseJson", text)) <= 3

@@ -23,7 +23,7 @@ def test_log_line_readings(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string")
     marked = L.marked_lines(df)
     assert sorted(r["line_id"] for r in marked.collect()) == [0, 4, 5, 6]
-    jc, ja = L.json_fields(F.col("value"))
+    marked, jc, ja = L.with_json_fields(marked), F.col("country"), F.col("area")
     d, pc, pa = L.positional_fields(F.col("value"))
     got = {r["line_id"]: tuple(r)[1:] for r in marked.select(
         "line_id", L.line_date(F.col("value")), jc, ja, d, pc, pa).collect()}
