@@ -1,37 +1,41 @@
 """Resumable copies of a topic into file tables.
 
-The file sink records every committed micro-batch in its own log, and the
-source position lives in the checkpoint, so a copy can be stopped after any
-micro-batch and restarted any number of times: each record lands once.
-Replayed deliveries of a record (same partition and offset) are collapsed by
-streaming deduplication on the record id.
+The source position lives in the checkpoint, and every micro-batch writes a folder of
+its own, so a copy can be stopped at any time and restarted any number of times.  Records that are delivered
+again are recognised by the ranges of offsets that were copied before: each record lands once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.sources.topics import RECORD_ID, TOPIC_SCHEMA, stream_path
+from eventlens.sinks.files import VersionedTable
+from eventlens.sources.topics import TOPIC_SCHEMA, stream_path
+from eventlens.streaming.consumed import OFFSETS, advance_offsets, new_records
 from eventlens.streaming.runner import run_available
-
-
-def topic_copy_stream(records: DataFrame) -> DataFrame:
-    """The records of a topic stream, one row per record, nothing decoded or filtered."""
-    return records.dropDuplicates(RECORD_ID)
+from eventlens.streaming.state import BatchState
 
 
 def ingest_available(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
                      pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
-    """Copy whatever has arrived in ``source_dir`` into the Parquet table at ``table_dir``."""
+    """Copy whatever has arrived in ``source_dir`` into the Parquet table at ``table_dir``, nothing decoded or filtered."""
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = topic_copy_stream(reader.parquet(source_dir))
-    run_available(stream.writeStream.format("parquet").option("path", table_dir), checkpoint)
+    table, state = VersionedTable(spark, table_dir), BatchState(spark, f"{checkpoint}-consumed")
+
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        offsets = state.read_before("offsets", batch_id, OFFSETS)
+        table.write(new_records(batch, offsets), batch_id)
+        state.write("offsets", advance_offsets(offsets, table.read(batch_id)), batch_id)
+
+    run_available(reader.parquet(source_dir).writeStream.foreachBatch(copy), checkpoint)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(TOPIC_SCHEMA).parquet(table_dir)
+    table = VersionedTable(spark, table_dir)
+    written = [table.path(v) for v in table.versions()]
+    return spark.read.schema(TOPIC_SCHEMA).parquet(*written) if written else spark.createDataFrame([], TOPIC_SCHEMA)
 
 
 def land_lines_stream(lines: DataFrame) -> DataFrame:
@@ -61,5 +65,4 @@ def case_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
         "recv_seq", "topic_partition", "partition_offset", "record_time", "value")
 
 
-__all__ = ["case_topic_ingest", "ingest_available", "land_available", "read_ingested",
-           "topic_copy_stream"]
+__all__ = ["case_topic_ingest", "ingest_available", "land_available", "read_ingested"]

@@ -26,8 +26,9 @@ from eventlens.functions.messages import decode_cases
 from eventlens.operators.lateness import arrival_clock, is_late, sliding
 from eventlens.operators.latest import merge_upsert, newest_updates
 from eventlens.plans.cases import CLOCK_LAG_MS, SLIDE_MS, WINDOW_MS
+from eventlens.streaming.consumed import OFFSETS, advance_offsets, new_records
 from eventlens.streaming.runner import run_available
-from eventlens.streaming.sales import CLOCK, OFFSETS, advance_offsets, new_records
+from eventlens.streaming.sales import CLOCK
 from eventlens.streaming.state import BatchState
 
 WINDOWS = T.StructType([T.StructField("city_code", T.StringType()),

@@ -4,8 +4,8 @@ A ``foreachBatch`` job that gives exactly the batch result of
 :mod:`eventlens.plans.orders` for any split of the topic into micro-batches,
 and survives restarts and replays:
 
-* replayed records are recognised by offset: per topic partition the job keeps
-  the greatest offset it has consumed (a tiny table);
+* replayed records are recognised by offset: the job keeps the ranges of offsets that it has
+  consumed (:mod:`eventlens.streaming.consumed`), so records may also arrive after later ones;
 * the watermark is per arrival: inside a micro-batch it is a distributed
   prefix maximum (:func:`~eventlens.operators.lateness.arrival_clock`) started
   from the clock carried over from earlier batches;
@@ -25,16 +25,14 @@ from pyspark.sql import types as T
 
 from eventlens.functions.messages import decode_orders
 from eventlens.functions.names import goods_name
-from eventlens.operators.joins import lookup_join
 from eventlens.operators.lateness import arrival_clock, is_late, tumbling
 from eventlens.operators.latest import merge_upsert, newest_updates
 from eventlens.plans.orders import SALES_COLUMNS, WATERMARK_DELAY_MS, WINDOW_MS
 from eventlens.sources.topics import RECORD_ID
+from eventlens.streaming.consumed import OFFSETS, advance_offsets, new_records
 from eventlens.streaming.runner import run_available
 from eventlens.streaming.state import BatchState
 
-OFFSETS = T.StructType([T.StructField("topic_partition", T.IntegerType()),
-                        T.StructField("max_offset", T.LongType())])
 CLOCK = T.StructType([T.StructField("clock_ms", T.LongType())])
 WINDOWS = T.StructType([T.StructField("goodsId", T.IntegerType()),
                         T.StructField("window_start", T.TimestampType()),
@@ -46,20 +44,6 @@ REJECTS = T.StructType([T.StructField("topic_partition", T.IntegerType()),
                         T.StructField("value", T.StringType())])
 
 
-def new_records(batch: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Records of the batch not consumed before (offset above the partition's maximum)."""
-    fresh = lookup_join(batch, offsets, ["topic_partition"], "left")
-    return (fresh.filter(F.col("max_offset").isNull()
-                         | (F.col("partition_offset") > F.col("max_offset")))
-            .drop("max_offset").dropDuplicates(RECORD_ID))
-
-
-def advance_offsets(offsets: DataFrame, records: DataFrame) -> DataFrame:
-    seen = records.groupBy("topic_partition").agg(F.max("partition_offset").alias("max_offset"))
-    return offsets.unionByName(seen).groupBy("topic_partition").agg(
-        F.max("max_offset").alias("max_offset"))
-
-
 class ProductSalesJob:
     """State and sink of one product sales stream (see module docstring)."""
 
@@ -150,11 +134,8 @@ class ProductSalesJob:
     def rejects(self) -> DataFrame:
         """Quarantined records of every batch (id, reason and text)."""
         table = self.state.table("rejects")
-        frames = [table.read(v) for v in table.versions()]
-        out = self.spark.createDataFrame([], REJECTS)
-        for f in frames:
-            out = out.unionByName(f)
-        return out
+        written = [table.path(v) for v in table.versions()]
+        return self.spark.read.schema(REJECTS).parquet(*written) if written else self.spark.createDataFrame([], REJECTS)
 
 
 def run_product_sales(spark: SparkSession, orders_stream: DataFrame, job: ProductSalesJob,
