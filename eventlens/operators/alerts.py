@@ -23,8 +23,11 @@ Memory stays bounded by the batch size, not by the size of a key.  For the
 sustained alert a row below the threshold always ends in the same state (no
 deadline), so a key's rows are first cut into independent segments, each
 closed by such a row (a distributed prefix count), and the segments of one
-hot key run in parallel.  The cumulative alert's state only resets at alerts,
-which depend on the data, so it runs per key.  The streaming forms live in :mod:`eventlens.streaming.alerts`.
+hot key run in parallel.  The cumulative alert is cut at silences of the hold time: every timer has fired by
+their end, so only the total goes on into the next block.  All blocks run at once from no
+total; those that should have started from another one run again, until all totals meet.  An alert or
+a floor at zero makes a block's end independent of its start, so few run more than twice.
+The streaming forms live in :mod:`eventlens.streaming.alerts`.
 """
 
 from __future__ import annotations
@@ -33,12 +36,14 @@ from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import Scan, keyed_scan
 
 ALERT_SCHEMA = "area_key string, alert_ms long"
+#: A key's rows of so long a time are cut at most once.
+BLOCK_MS = 3_600_000
 
 
 class SustainedValueMachine:
@@ -128,26 +133,21 @@ class CumulativeDeltaMachine:
 MACHINES = {"sustained": SustainedValueMachine, "cumulative": CumulativeDeltaMachine}
 
 
-def _run_sorted(kind: str, threshold: int, hold_ms: int, key: str, value: str, ts: str,
-                group: str):
-    factory = MACHINES[kind]
-
+def _run_segments(threshold: int, hold_ms: int, key: str, value: str, ts: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, machine = None, None
         for pdf in batches:
-            keys, out_keys, out_at = pdf[key].tolist(), [], []
-            groups = list(zip(keys, pdf[group].tolist()))
-            times, values = pdf[ts].tolist(), pdf[value].tolist()
-            for g, t, v in zip(groups, times, values):
-                k = g[0]
+            out_keys, out_at = [], []
+            groups = zip(pdf[key].tolist(), pdf["_segment"].tolist())
+            for g, t, v in zip(groups, pdf[ts].tolist(), pdf[value].tolist()):
                 if g != current:
                     if machine is not None:
                         for at in machine.fire_until(None):
                             out_keys.append(current[0])
                             out_at.append(at)
-                    current, machine = g, factory(threshold, hold_ms)
+                    current, machine = g, SustainedValueMachine(threshold, hold_ms)
                 for at in machine.step(int(t), int(v)):
-                    out_keys.append(k)
+                    out_keys.append(g[0])
                     out_at.append(at)
             if out_keys:
                 yield pd.DataFrame({"area_key": out_keys, "alert_ms": out_at})
@@ -159,36 +159,96 @@ def _run_sorted(kind: str, threshold: int, hold_ms: int, key: str, value: str, t
     return run
 
 
-def _alerts(df: DataFrame, kind: str, key: str, value: str, ts: str, order: str,
-            threshold: int, hold_ms: int) -> DataFrame:
-    clean = (df.filter(F.col(key).isNotNull() & F.col(value).isNotNull() & F.col(ts).isNotNull())
-             .select(key, value, ts, order))
-    if kind == "sustained":
-        # segment = number of low rows before this row in (ts, seq) order
-        grouped = keyed_scan(
-            clean, [key], ts,
-            [Scan("_segment", "count", F.when(F.col(value) < threshold, F.lit(1)),
-                  inclusive=False)],
-            dedup_on=[order], tiebreak=[order])
-        grouped = grouped.withColumn("_segment", F.coalesce(F.col("_segment"), F.lit(0)))
-    else:
-        grouped = clean.dropDuplicates([order]).withColumn("_segment", F.lit(0).cast("long"))
-    ordered = (grouped.repartition(key, "_segment")
-               .sortWithinPartitions(key, "_segment", ts, order))
-    out = ordered.mapInPandas(_run_sorted(kind, threshold, hold_ms, key, value, ts, "_segment"),
-                              ALERT_SCHEMA)
-    return out.withColumnRenamed("area_key", key) if key != "area_key" else out
+def _clean(df: DataFrame, key: str, value: str, ts: str, order: str) -> DataFrame:
+    return df.select(key, value, ts, order).dropna()
 
 
 def sustained_value_alerts(df: DataFrame, key: str = "area_key", value: str = "delta",
                            ts: str = "ts_ms", order: str = "seq", threshold: int = 3,
                            hold_ms: int = 10_000) -> DataFrame:
     """``(key, alert_ms)`` for every deadline that expires (see module docstring)."""
-    return _alerts(df, "sustained", key, value, ts, order, threshold, hold_ms)
+    # segment = number of low rows before this row in (ts, seq) order
+    grouped = keyed_scan(
+        _clean(df, key, value, ts, order), [key], ts,
+        [Scan("_segment", "count", F.when(F.col(value) < threshold, F.lit(1)), inclusive=False)],
+        dedup_on=[order], tiebreak=[order]).withColumn("_segment", F.coalesce("_segment", F.lit(0)))
+    ordered = grouped.repartition(key, "_segment").sortWithinPartitions(key, "_segment", ts, order)
+    return (ordered.mapInPandas(_run_segments(threshold, hold_ms, key, value, ts), ALERT_SCHEMA)
+            .withColumnRenamed("area_key", key))
+
+
+def silence_blocks(rows: DataFrame, key: str, ts: str, order: str, hold_ms: int, block_ms: int = BLOCK_MS) -> DataFrame:
+    """``rows`` with ``_block``: successive numbers within a key that only change after a silence of ``hold_ms``.
+
+    A block starts at the first such silence in each stretch of ``block_ms``; a key without silences is one block.
+    """
+    own = Window.partitionBy(key, "_span").orderBy(ts, order)
+    silent = F.coalesce(F.col(ts) - F.lag(ts).over(own) >= hold_ms, F.lit(False))
+    rows = (rows.withColumn("_span", F.floor(F.col(ts) / block_ms)).withColumn("_silent", silent)
+            .withColumn("_opened", F.max("_silent").over(own)))
+    before = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = rows.groupBy(key, "_span").agg(F.max("_silent").alias("cut"))  # one row per key and stretch
+    earlier = spans.select(key, "_span", F.max(F.when(F.col("cut"), F.col("_span"))).over(before).alias("_earlier"))
+    none = F.lit(-(1 << 62))
+    return (rows.join(earlier, [key, "_span"])
+            .withColumn("_block", F.when(F.col("_opened"), F.col("_span")).otherwise(F.coalesce("_earlier", none)))
+            .drop("_span", "_silent", "_opened", "_earlier"))
+
+
+BLOCK_RESULT = "area_key string, _block long, alert_ms long, start long, total long"
+
+
+def _run_blocks(threshold: int, hold_ms: int, key: str, value: str, ts: str):
+    """Alerts of each block, and one row (without alert time) with the total it started from and that it left."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, machine, start, out = None, None, None, []
+
+        def close() -> None:
+            out.extend((*current, at, None, None) for at in machine.fire_until(None))
+            out.append((*current, None, start, machine.total))
+
+        def taken() -> pd.DataFrame:
+            frame = pd.DataFrame(out, columns=["area_key", "_block", "alert_ms", "start", "total"])
+            out.clear()
+            return frame.astype({c: "Int64" for c in ("alert_ms", "start", "total")})
+
+        for pdf in batches:
+            groups = zip(pdf[key].tolist(), pdf["_block"].tolist())
+            for g, given, t, v in zip(groups, pdf["_given"].tolist(), pdf[ts].tolist(), pdf[value].tolist()):
+                if g != current:
+                    if machine is not None:
+                        close()
+                    current, machine, start = g, CumulativeDeltaMachine(threshold, hold_ms), None
+                if given:  # the block's first row: not a change, but the total to start from
+                    machine.total = start = int(v)
+                else:
+                    out.extend((*g, at, None, None) for at in machine.step(int(t), int(v)))
+            yield taken()
+        if machine is not None:
+            close()
+            yield taken()
+
+    return run
 
 
 def cumulative_delta_alerts(df: DataFrame, key: str = "area_key", value: str = "delta",
                             ts: str = "ts_ms", order: str = "seq", threshold: int = 100,
-                            hold_ms: int = 10_000) -> DataFrame:
+                            hold_ms: int = 10_000, block_ms: int = BLOCK_MS) -> DataFrame:
     """``(key, alert_ms)`` for every timer that fires while the total is above the threshold."""
-    return _alerts(df, "cumulative", key, value, ts, order, threshold, hold_ms)
+    clean = _clean(df, key, value, ts, order).dropDuplicates([order]).withColumn(value, F.col(value).cast("long"))
+    rows = silence_blocks(clean, key, ts, order, hold_ms, block_ms).withColumn("_given", F.lit(False)).checkpoint()
+    block, done, todo, again = [key, "_block"], None, rows, None
+    while True:
+        ordered = todo.repartition(*block).sortWithinPartitions(*block, F.desc("_given"), ts, order)
+        found = ordered.mapInPandas(_run_blocks(threshold, hold_ms, key, value, ts), BLOCK_RESULT).withColumnRenamed("area_key", key)
+        done = (found if done is None else done.join(again, block, "left_anti").unionByName(found)).checkpoint()
+        before = F.lag("total").over(Window.partitionBy(key).orderBy("_block"))
+        ends = done.where("alert_ms IS NULL").select(*block, "start", before.alias("right"))  # one row per block
+        again = ends.where(~F.col("start").eqNullSafe(F.col("right"))).select(*block, "right").checkpoint()
+        if again.isEmpty():
+            return done.where("alert_ms IS NOT NULL").select(key, "alert_ms")
+        starts = again.where("right IS NOT NULL").select(
+            key, F.col("right").alias(value), F.lit(0).cast("long").alias(ts), F.lit(0).cast("long").alias(order),
+            "_block", F.lit(True).alias("_given"))
+        todo = rows.join(again.select(block), block, "left_semi").unionByName(starts)
+        again = again.select(block)

@@ -78,3 +78,22 @@ def test_alerts_match_sequential_model_on_tables(spark, data_root, folder):
     assert got == _model_alerts(pdf, SustainedValueMachine, 3)
     got = {(r["area_key"], r["alert_ms"]) for r in cumulative_delta_alerts(df).collect()}
     assert got == _model_alerts(pdf, CumulativeDeltaMachine, 100)
+
+
+def test_one_key_with_all_rows_runs_in_blocks(spark, data_root):
+    import pandas as pd
+
+    from eventlens.operators.alerts import CumulativeDeltaMachine, silence_blocks
+    pdf = pd.read_parquet(f"{data_root}/sf0.001/area_deltas.parquet").dropna().drop_duplicates("seq")
+    # made up: every area is one, and its bursts follow each other with short silences
+    pdf = pdf.assign(area_key="KT").sort_values(["ts_ms", "seq"])
+    pdf["ts_ms"] = (pdf["ts_ms"].diff().fillna(0).clip(upper=12_000)).cumsum().astype("int64")
+    df = spark.createDataFrame(pdf)
+    blocks = silence_blocks(df, "area_key", "ts_ms", "seq", 10_000, 60_000).toPandas().sort_values(["ts_ms", "seq"])
+    opens = blocks["_block"].diff().fillna(0) != 0
+    assert opens.sum() > 10 and blocks["_block"].is_monotonic_increasing
+    assert (blocks["ts_ms"].diff()[opens] >= 10_000).all()
+    for threshold in (100, 5_000):  # the second total lasts through many blocks
+        got = cumulative_delta_alerts(df, threshold=threshold, block_ms=60_000).collect()
+        assert {tuple(r) for r in got} == _model_alerts(pdf, CumulativeDeltaMachine, threshold)
+        assert len(got) == len(set(got)) > 0
