@@ -43,7 +43,7 @@ from eventlens.operators.scan import Scan, keyed_scan
 
 ALERT_SCHEMA = "area_key string, alert_ms long"
 #: A key's rows of so long a time are cut at most once.
-BLOCK_MS = 3_600_000
+BLOCK_MS = 21_600_000
 
 
 class SustainedValueMachine:
@@ -180,19 +180,26 @@ def sustained_value_alerts(df: DataFrame, key: str = "area_key", value: str = "d
 def silence_blocks(rows: DataFrame, key: str, ts: str, order: str, hold_ms: int, block_ms: int = BLOCK_MS) -> DataFrame:
     """``rows`` with ``_block``: successive numbers within a key that only change after a silence of ``hold_ms``.
 
-    A block starts at the first such silence in each stretch of ``block_ms``; a key without silences is one block.
+    A block starts with a stretch of ``block_ms`` if that follows a silence, else after the first silence
+    within it, if any; a key without silences is one block.
     """
     own = Window.partitionBy(key, "_span").orderBy(ts, order)
     silent = F.coalesce(F.col(ts) - F.lag(ts).over(own) >= hold_ms, F.lit(False))
     rows = (rows.withColumn("_span", F.floor(F.col(ts) / block_ms)).withColumn("_silent", silent)
             .withColumn("_opened", F.max("_silent").over(own)))
-    before = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = rows.groupBy(key, "_span").agg(F.max("_silent").alias("cut"))  # one row per key and stretch
-    earlier = spans.select(key, "_span", F.max(F.when(F.col("cut"), F.col("_span"))).over(before).alias("_earlier"))
+    spans = rows.groupBy(key, "_span").agg(  # one row per key and stretch
+        F.max("_silent").alias("inside"), F.min(ts).alias("first"), F.max(ts).alias("last"))
+    by_span = Window.partitionBy(key).orderBy("_span")
+    at_once = F.coalesce(F.col("first") - F.lag("last").over(by_span) >= hold_ms, F.lit(False))
+    spans = spans.withColumn("_at_once", at_once)
+    cut = F.max(F.when(F.col("inside") | F.col("_at_once"), F.col("_span")))
+    earlier = spans.select(key, "_span", "_at_once", cut.over(
+        by_span.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"))
     none = F.lit(-(1 << 62))
     return (rows.join(earlier, [key, "_span"])
-            .withColumn("_block", F.when(F.col("_opened"), F.col("_span")).otherwise(F.coalesce("_earlier", none)))
-            .drop("_span", "_silent", "_opened", "_earlier"))
+            .withColumn("_block", F.when(F.col("_opened") | F.col("_at_once"), F.col("_span"))
+                        .otherwise(F.coalesce("_earlier", none)))
+            .drop("_span", "_silent", "_opened", "_earlier", "_at_once"))
 
 
 BLOCK_RESULT = "area_key string, _block long, alert_ms long, start long, total long"
@@ -231,24 +238,39 @@ def _run_blocks(threshold: int, hold_ms: int, key: str, value: str, ts: str):
     return run
 
 
-def cumulative_delta_alerts(df: DataFrame, key: str = "area_key", value: str = "delta",
-                            ts: str = "ts_ms", order: str = "seq", threshold: int = 100,
-                            hold_ms: int = 10_000, block_ms: int = BLOCK_MS) -> DataFrame:
-    """``(key, alert_ms)`` for every timer that fires while the total is above the threshold."""
-    clean = _clean(df, key, value, ts, order).dropDuplicates([order]).withColumn(value, F.col(value).cast("long"))
-    rows = silence_blocks(clean, key, ts, order, hold_ms, block_ms).withColumn("_given", F.lit(False)).checkpoint()
+def block_results(rows: DataFrame, key: str, value: str, ts: str, order: str, threshold: int, hold_ms: int,
+                  carried: DataFrame | None = None) -> DataFrame:
+    """Cumulative alerts of ``rows`` that :func:`silence_blocks` has cut, as BLOCK_RESULT rows.
+
+    ``carried`` has the ``total`` that each key starts from, if not from none.
+    """
+    rows = rows.withColumn("_given", F.lit(False)).checkpoint()
     block, done, todo, again = [key, "_block"], None, rows, None
     while True:
         ordered = todo.repartition(*block).sortWithinPartitions(*block, F.desc("_given"), ts, order)
         found = ordered.mapInPandas(_run_blocks(threshold, hold_ms, key, value, ts), BLOCK_RESULT).withColumnRenamed("area_key", key)
         done = (found if done is None else done.join(again, block, "left_anti").unionByName(found)).checkpoint()
-        before = F.lag("total").over(Window.partitionBy(key).orderBy("_block"))
-        ends = done.where("alert_ms IS NULL").select(*block, "start", before.alias("right"))  # one row per block
+        own = Window.partitionBy(key).orderBy("_block")
+        ends = done.where("alert_ms IS NULL").select(
+            *block, "start", F.lag("total").over(own).alias("right"), F.row_number().over(own).alias("nth"))  # one row per block
+        if carried is not None:
+            ends = ends.join(carried.select(key, F.col("total").alias("first")), key, "left").withColumn(
+                "right", F.when(F.col("nth") == 1, F.col("first")).otherwise(F.col("right")))
         again = ends.where(~F.col("start").eqNullSafe(F.col("right"))).select(*block, "right").checkpoint()
         if again.isEmpty():
-            return done.where("alert_ms IS NOT NULL").select(key, "alert_ms")
+            return done
         starts = again.where("right IS NOT NULL").select(
             key, F.col("right").alias(value), F.lit(0).cast("long").alias(ts), F.lit(0).cast("long").alias(order),
             "_block", F.lit(True).alias("_given"))
-        todo = rows.join(again.select(block), block, "left_semi").unionByName(starts)
         again = again.select(block)
+        todo = rows.join(again, block, "left_semi").unionByName(starts)
+
+
+def cumulative_delta_alerts(df: DataFrame, key: str = "area_key", value: str = "delta",
+                            ts: str = "ts_ms", order: str = "seq", threshold: int = 100,
+                            hold_ms: int = 10_000, block_ms: int = BLOCK_MS) -> DataFrame:
+    """``(key, alert_ms)`` for every timer that fires while the total is above the threshold."""
+    clean = _clean(df, key, value, ts, order).dropDuplicates([order]).withColumn(value, F.col(value).cast("long"))
+    rows = silence_blocks(clean, key, ts, order, hold_ms, block_ms)
+    return (block_results(rows, key, value, ts, order, threshold, hold_ms)
+            .where("alert_ms IS NOT NULL").select(key, "alert_ms"))

@@ -18,6 +18,7 @@ from eventlens.sources.tables import read_table
 from eventlens.sources.topics import read_topic_stream, stream_path
 from eventlens.streaming import expiry
 from eventlens.streaming.carried import CarriedState
+from eventlens.streaming.timed import TimedAlerts
 
 
 def product_sales_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -68,6 +69,18 @@ def _alerts_by_processing_time(spark: SparkSession, root: str, kind: str) -> Dat
     return spark.read.schema("area_key string, alert_ms long").parquet(f"{work}/alerts")
 
 
+def sustained_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Areas where a change of at least 3 is not followed by a lower one within ten seconds; kept across restarts."""
+    work = work or new_work_dir(spark, "sustained-alerts")
+    return TimedAlerts(spark, work, cumulative=False, threshold=3).run(_deltas_stream(spark, root))
+
+
+def cumulative_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Areas whose total is above 100 when a ten-second timer expires; totals and timers are kept across restarts."""
+    work = work or new_work_dir(spark, "cumulative-alerts")
+    return TimedAlerts(spark, work, cumulative=True, threshold=100).run(_deltas_stream(spark, root))
+
+
 def sustained_alerts_processing_time(spark: SparkSession, root: str) -> DataFrame:
     """Sustained-value alerts with processing-time timers (wall-clock dependent)."""
     return _alerts_by_processing_time(spark, root, "sustained")
