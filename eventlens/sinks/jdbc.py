@@ -78,8 +78,9 @@ def upsert_statement(url: str, table: str, staging: str, columns: list[str], key
     if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
         # assignments run from left to right, so the order column, which the others look at, goes last
         changed = [c for c in columns if c not in keys and c != order] + [order]
-        newer = f"{order} IS NULL OR VALUES({order}) > {order}"
-        sets = ", ".join(f"{c} = IF({newer}, VALUES({c}), {c})" for c in changed)
+        # the staged table has the same columns, so those of the target are named with their table
+        newer = f"{table}.{order} IS NULL OR VALUES({order}) > {table}.{order}"
+        sets = ", ".join(f"{table}.{c} = IF({newer}, VALUES({c}), {table}.{c})" for c in changed)
         return f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} ON DUPLICATE KEY UPDATE {sets}"
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
     sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)

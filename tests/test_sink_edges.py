@@ -10,8 +10,8 @@ from eventlens.sinks import jdbc
 def test_mysql_upsert_looks_at_the_stored_order_before_replacing_it():
     sql = jdbc.upsert_statement("jdbc:mysql://host/db", "sales", "staged", ["id", "at", "amount"], ["id"], "at")
     assert sql == ("INSERT INTO sales (id, at, amount) SELECT id, at, amount FROM staged ON DUPLICATE KEY UPDATE "
-                   "amount = IF(at IS NULL OR VALUES(at) > at, VALUES(amount), amount), "
-                   "at = IF(at IS NULL OR VALUES(at) > at, VALUES(at), at)")
+                   "sales.amount = IF(sales.at IS NULL OR VALUES(at) > sales.at, VALUES(amount), sales.amount), "
+                   "sales.at = IF(sales.at IS NULL OR VALUES(at) > sales.at, VALUES(at), sales.at)")
     assert jdbc.upsert_statement("jdbc:h2:mem:x", "sales", "staged", ["id", "at"], ["id"], "at").startswith("MERGE")
 
 
