@@ -120,6 +120,19 @@ def test_links_just_above_the_threshold_are_found(spark, common):
     assert all(r.n_links <= degree[r.vec_id] for r in rows)
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(2)
+    vectors = [*rng.normal(size=(300, 16)).tolist(), [1.0, 2.0], [1.0, 2.1], [2.0, -1.0], [3.0], [5.0], [-3.0],
+               *rng.normal(size=(3, 400)).tolist()]
+    vectors += vectors[-1:] + [[*vectors[0], 0.0]]
+    rows = near_duplicate_vectors(spark.createDataFrame(
+        list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    groups = {r.vec_id: (r.n_links, r.component_id) for r in rows if r.vec_id >= 300}
+    assert groups == {300: (1, 300), 301: (1, 300), 302: (0, 302), 303: (1, 303), 304: (1, 303), 305: (0, 305),
+                      306: (0, 306), 307: (0, 307), 308: (1, 308), 309: (1, 308), 310: (0, 310)}
+
+
 def test_no_usable_vector(spark):
     rows = near_duplicate_vectors(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")).collect()
     assert [tuple(r) for r in rows] == [(1, 0, 1, True)]
+    assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
