@@ -5,35 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.joins import lookup_join
+#: Low bits of ``monotonically_increasing_id`` that count the rows of one partition.
+POSITION_BITS = 33
 
-PREFIX_CHARS = 2
 
+def number_rows(df: DataFrame, order_cols: list[str], out: str = "id") -> DataFrame:
+    """``out`` = 1..n over ``df`` sorted by ``order_cols`` (strings compare by code point, nulls come first).
 
-def number_rows(df: DataFrame, group_col: str, order_cols: list[str], out: str = "id",
-                prefix_chars: int = PREFIX_CHARS) -> DataFrame:
-    """``out`` = 1..n over ``df`` sorted by ``group_col`` then ``order_cols`` (strings compare
-    by code point).
-
-    A window ordered over the whole table would sort everything in one task.
-    Rows are instead cut into buckets that keep the sort order: the group
-    value plus the first ``prefix_chars`` characters of the first order
-    column (truncating a string never reverses two strings' order).  Each
-    bucket is numbered on its own, in parallel, and shifted by the number of
-    rows in all smaller buckets; those offsets come from a per-bucket count
-    table, joined back after a size check.  A group with many distinct values
-    is thus spread over many buckets instead of one task.
+    A window ordered over the whole table would sort everything in one task.  Spark
+    instead samples the sort keys, cuts them into ranges of about equal size, and sorts the ranges in
+    parallel, whatever prefix the keys share.  The sorted rows are checkpointed, so that their ranges stay
+    as they are; each range is then shifted by the number of rows in those before it, a table with
+    one row per range.  Only rows equal in all of ``order_cols`` stay together; their order among each other is free.
     """
-    first = order_cols[0]
-    bucket = F.substring(F.col(first), 1, prefix_chars) if prefix_chars else F.lit("")
-    keyed = df.withColumn("_bucket", bucket)
-    sizes = keyed.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        group_col, "_bucket",
-        F.coalesce(F.sum("_size").over(Window.orderBy(group_col, "_bucket").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    local = keyed.withColumn("_rn", F.row_number().over(
-        Window.partitionBy(group_col, "_bucket").orderBy(*order_cols)))
-    numbered = lookup_join(local, offsets, [group_col, "_bucket"], "inner")
-    return numbered.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("int")).drop(
-        "_offset", "_rn", "_bucket")
+    spot, part = "_spot", F.shiftright("_spot", POSITION_BITS).alias("_part")
+    rows = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+            .withColumn(spot, F.monotonically_increasing_id()).checkpoint())
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (rows.groupBy(part).agg(F.count(F.lit(1)).alias("_size"))
+              .select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_shift")))
+    position = F.col(spot).bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+    return (rows.select("*", part).join(F.broadcast(shifts), "_part")
+            .withColumn(out, (F.col("_shift") + position + 1).cast("int")).drop("_part", spot, "_shift"))

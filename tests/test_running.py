@@ -103,11 +103,24 @@ def test_number_rows_matches_a_global_sort(spark):
             ("china", "s"), ("china", "sz"), ("brazil", "Rio "), ("日本", "東京"), ("china", "深圳"),
             ("a", "b")]
     df = spark.createDataFrame(rows, "country string, area string")
-    for prefix in (0, 1, 2):
-        got = {(r["country"], r["area"]): r["id"] for r in
-               number_rows(df, "country", ["area"], prefix_chars=prefix).collect()}
-        ordered = sorted(rows, key=lambda r: (r[0].encode(), r[1].encode()))
-        assert got == {r: i + 1 for i, r in enumerate(ordered)}
+    got = {(r["country"], r["area"]): r["id"] for r in number_rows(df, ["country", "area"]).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0].encode(), r[1].encode()))
+    assert got == {r: i + 1 for i, r in enumerate(ordered)}
+
+
+def test_areas_with_one_prefix_are_numbered_in_many_tasks(spark):
+    from eventlens.operators.numbering import number_rows
+    areas = (spark.range(200_000).select(F.lit("china").alias("country"),
+                                         F.format_string("district %06d", F.col("id")).alias("area"), "id"))
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "1k")  # else so few bytes are sorted in one task
+    try:
+        numbered = number_rows(areas.repartition(4), ["country", "area"], out="place")
+    finally:
+        spark.conf.unset(smallest)
+    assert numbered.where("place <> id + 1").count() == 0 and numbered.count() == 200_000
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 2 and max(sizes) < 100_000
 
 
 def test_fold_by_a_function_that_is_not_associative(spark):

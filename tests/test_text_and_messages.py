@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.plans.logs import landing_rows
 from eventlens.sinks.kafka import as_messages, write_topic_files
-from eventlens.sources.logs import read_log_text
+from eventlens.sources.logs import read_log_stream, read_log_text
 
 
 def test_log_text_files_feed_the_landing(spark):
@@ -18,11 +18,24 @@ def test_log_text_files_feed_the_landing(spark):
         fh.write("2026-03-02 10:00:01.000 [t] INFO a - started\n")
         fh.write('2026-03-02 10:00:00.000 [t] INFO a - content:{"country":"c","area":"深圳"}\n')
     lines = read_log_text(spark, folder)
-    assert lines.count() == 3
+    ids = [r["line_id"] for r in lines.collect()]
+    assert len(set(ids)) == 3 and ids == [r["line_id"] for r in read_log_text(spark, folder).collect()]
+    live = read_log_stream(spark, folder).writeStream.format("memory").queryName("log_lines").trigger(availableNow=True)
+    live.option("checkpointLocation", tempfile.mkdtemp(prefix="run-", dir="/tmp")).start().awaitTermination()
+    assert sorted(r["line_id"] for r in spark.table("log_lines").collect()) == sorted(ids)
     landed = landing_rows(lines).collect()
     assert [r["line"] for r in landed] == ["2026-03-02,c,深圳"] * 2  # equal lines are two events
 
 
+def test_every_line_of_a_large_log_has_its_own_id(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("a.log", "b.log"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.writelines("the same line\n" for _ in range(30_000))
+    lines = read_log_text(spark, folder)
+    assert lines.count() == lines.select("line_id").distinct().count() == 60_000
+
+
 def test_rows_as_keyless_messages(spark):
     df = spark.createDataFrame([(1, None, "x")], "orderId long, userId int, address string")
     msg = as_messages(df).collect()[0]
