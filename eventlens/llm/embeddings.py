@@ -27,8 +27,8 @@ COSINE = 0.9
 #: Share of the pairs exactly at the threshold that some table is to join.
 RECALL = 0.99
 #: Bits of the codes that are compared before vectors, and how many standard deviations of chance they allow for.
-CODE_BITS = 128
-CODE_SLACK = 5
+CODE_BITS = 256
+CODE_SLACK = 4
 #: Vectors with so strong a common direction that centred codes need more tables than this are not centred.
 MOST_TABLES = 128
 #: Most vectors, and numbers in them, that the rotations are learned from, and steps of learning.

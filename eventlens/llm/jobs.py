@@ -64,7 +64,7 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the lines that ten or more sources share, and how many were cut."""
     found = lines.without_boilerplate(table(spark, root, "documents"))
-    return found.select("doc_id", "source", "text", "lines_removed")
+    return found.select("doc_id", "source", "text", "lines_removed", "only_boilerplate")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -52,13 +52,14 @@ def boilerplate(sites: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 
 def without_boilerplate(docs: DataFrame, text_col: str = "text", site_col: str = "source",
                         min_sites: int = MIN_SITES) -> DataFrame:
-    """``docs`` with boilerplate lines cut from ``text_col``, and ``lines_removed`` (long).
+    """``docs`` with boilerplate lines cut from ``text_col``, ``lines_removed`` (long) and ``only_boilerplate``.
 
-    Every row and column stays (an input column called lines_removed is replaced).  Blank lines are
+    Every row and column stays (input columns of these two names are replaced).  Blank lines are
     never boilerplate; a null site counts as no site; null texts stay null.  A text that
-    consists of boilerplate alone is left whole, as it is a copy rather than a page with a frame.
+    consists of boilerplate alone is left whole, as it is a copy rather than a page with a frame;
+    ``only_boilerplate`` marks it, for callers that want such pages gone.
     """
-    docs = docs.drop("lines_removed")
+    docs = docs.drop("lines_removed", "only_boilerplate")
     sites = stored(line_sites(docs, text_col, site_col), "line-sites")
     cut, same, rest = (unused(docs, n) for n in ("cut", "same", "rest"))
     marks = (sites.join(boilerplate(sites, min_sites), "line", "left_semi")
@@ -71,4 +72,5 @@ def without_boilerplate(docs: DataFrame, text_col: str = "text", site_col: str =
     changed = F.coalesce(has_text, F.lit(False))
     return (joined.withColumn("lines_removed", F.when(changed, F.size(lines) - F.size(rest)).otherwise(0).cast("long"))
             .withColumn(text_col, F.when(changed, F.array_join(rest, "\n")).otherwise(F.col(text_col)))
-            .select(*docs.columns, "lines_removed"))
+            .withColumn("only_boilerplate", F.coalesce(~has_text, F.lit(False)))
+            .select(*docs.columns, "lines_removed", "only_boilerplate"))

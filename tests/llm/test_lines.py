@@ -34,9 +34,16 @@ def test_lines_of_many_sites_go(spark):
     assert {r.doc_id: r.text for r in rows} == dict(enumerate(want))
     assert sum(a != b for a, b in zip(texts, want, strict=True)) == 40
     assert all((r.lines_removed > 0) == (texts[r.doc_id] != want[r.doc_id]) for r in rows)
+    assert [r.doc_id for r in rows if r.only_boilerplate] == [40]  # the menu alone
     assert without_boilerplate(documents(spark, [])).count() == 0
 
 
+def test_columns_named_like_results_are_replaced(spark):
+    docs = documents(spark, ["a", "b"]).selectExpr("*", "'x' AS lines_removed", "'y' AS ONLY_boilerplate", "1 AS cut")
+    rows = without_boilerplate(docs).collect()
+    assert [(r.lines_removed, r.only_boilerplate, r.cut) for r in rows] == [(0, False, 1)] * 2
+
+
 def test_pages_republished_by_one_site_count_for_their_own_sites(spark):
     texts = [f"shared footer\nown text {i}" for i in range(12)] * 2 + ["copied page\nwith two lines"] * 12
     sites = [f"site{i}" for i in range(12)] + ["a hub"] * 12 + [f"site{i}" for i in range(12)]
