@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -30,10 +31,11 @@ def run_until_quiet(writer: DataStreamWriter, checkpoint: str, quiet_batches: in
 
     For jobs that need the clock to go on after the last row: timers come due, or
     a heartbeat closes windows.  The query stops once ``source`` has had no new rows for
-    ``quiet_batches`` micro-batches and ``quiet_s`` seconds.  One that ends earlier raises an error.
+    ``quiet_batches`` micro-batches, the last of which began ``quiet_s`` seconds after the last rows were processed
+    and has finished, so that timers due by then have fired.  One that ends earlier raises an error.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
-    seen, quiet, since = -1, 0, time.monotonic()
+    seen, quiet, since, begun = -1, 0, time.time(), 0.0
     try:
         while not query.awaitTermination(0.25):
             for progress in query.recentProgress:
@@ -41,10 +43,10 @@ def run_until_quiet(writer: DataStreamWriter, checkpoint: str, quiet_batches: in
                     continue
                 seen = progress.batchId
                 if any(s.numInputRows for s in progress.sources if source in s.description):
-                    quiet, since = 0, time.monotonic()
+                    quiet, since = 0, time.time()
                 else:
-                    quiet += 1
-            if quiet >= quiet_batches and time.monotonic() - since >= quiet_s:
+                    quiet, begun = quiet + 1, datetime.fromisoformat(progress.timestamp).timestamp()
+            if quiet >= quiet_batches and begun - since >= quiet_s:
                 return query
         raise RuntimeError("the streaming query ended before its input was read")
     finally:
