@@ -47,11 +47,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the passages of 400 bytes or more that recur anywhere.
+    """All documents, without the passages of 50 words or of 400 bytes or more that recur anywhere.
 
     A character of which only some bytes recur goes as a whole.  A text may end up empty.
     """
-    found = repeats.without_repeats(docs)
+    found = repeats.without_repeats(docs, measures=(repeats.BYTES, repeats.WORDS))
     text = F.when(F.size("removed") == 0, F.col("text")).otherwise(_characters(F.col("kept")))
     return _with_text(docs, found.withColumn("text", text))
 

@@ -24,10 +24,19 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert set(range(40)) <= ids[3] == ids[4] == ids[5] and 40 not in ids[3]
     last = {r.doc_id: r for r in found[4].collect()}
     assert all("menu" not in last[i].text and last[i].n_chars == len(last[i].text) for i in range(40))
-    assert shared[50:450] not in last[0].text and own[1] in last[1].text
+    assert shared[50:450] not in last[0].text and own[2] in last[2].text
+    assert 41 in last and last[1].text == ""  # its 59 words also stand in document 41
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == found[5].count()
 
 
+def test_a_passage_of_over_fifty_words_goes_however_short_they_are(spark):
+    rng = random.Random(4)
+    shared = words(rng, 55, "abc")[:330]  # made up; shorter than 400 bytes
+    texts = [words(rng, 40) + f" {shared} " + words(rng, 40) for _ in range(2)] + [words(rng, 100)]
+    left = {r.doc_id: r.text for r in corpus_pipeline.own_passages(spark, documents(spark, texts), "").collect()}
+    assert left == {i: t.replace(shared, "") for i, t in enumerate(texts)}
+
+
 def test_unlabelled_documents_stay(spark):
     texts = [*odd_texts(), "123 456", "½ _ 7", "речь", "語"]
     docs = documents(spark, texts)

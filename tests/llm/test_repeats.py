@@ -1,9 +1,10 @@
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from eventlens.llm.repeats import without_repeats
+from eventlens.llm.repeats import BYTES, WORDS, without_repeats
 from tests.llm.rows import documents, odd_texts, words
 
 
@@ -48,5 +49,24 @@ def test_repeated_passages_match_a_full_count(spark, crowd):
         assert bytes(r.kept) == b"".join(data[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
+@pytest.mark.parametrize("crowd", [20_000, 1])
+def test_passages_of_fifty_words_match_a_full_count(spark, crowd):
+    rng = random.Random(5)
+    part = [words(rng, n, "ab") for n in (49, 50, 51, 70)]  # made-up passages, most of them under 400 bytes
+    texts = [words(rng, rng.randint(0, 30)) + "\n" + p + " \t" + words(rng, rng.randint(0, 30)) for p in part * 3]
+    texts += [part[1].replace(" ", "\n"), "x " * 49, "y " * 51, "z " * 200, "日本 é " * 40, *made(rng)]
+    found = [list(re.finditer(rb"[^\x20\x09-\x0D]+", (t or "").encode())) for t in texts]
+    plain = [[w[0] for w in f] for f in found]
+    often = Counter(tuple(p[k:k + 50]) for p in plain for k in range(len(p) - 49))
+    data, by_bytes = by_hand(texts)
+    rows = {r.doc_id: r for r in without_repeats(documents(spark, texts), crowd=crowd, measures=(BYTES, WORDS)).collect()}
+    for i, (f, p) in enumerate(zip(found, plain, strict=True)):
+        gone = bytearray(len(data[i]))
+        spans = [(f[k].start(), f[k + 49].end()) for k in range(len(p) - 49) if often[tuple(p[k:k + 50])] > 1]
+        for a, b in [*spans, *by_bytes[i]]:
+            gone[a:b] = b"\1" * (b - a)
+        assert bytes(rows[i].kept) == bytes(c for c, g in zip(data[i], gone, strict=True) if not g), (i, texts[i][:50])
+
+
 def test_empty_table(spark):
     assert without_repeats(documents(spark, [])).count() == 0
