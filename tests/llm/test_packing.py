@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from eventlens.llm import packing
 from eventlens.llm.packing import packed, shortest_pack_first, token_pieces
 from tests.llm.rows import documents, odd_texts
 
@@ -53,5 +54,12 @@ def test_every_rank_gets_its_own_place(histogram):
         assert all(a + n == b for (a, n), (b, _) in zip(spans, spans[1:]))
 
 
+def test_words_are_remembered_from_one_task_to_the_next(vocabulary):
+    with open(vocabulary, encoding="utf-8") as f:
+        definition = f.read()
+    packing._tokenizer(definition).encode("seldom")
+    assert "seldom" in packing._tokenizer(definition).memo
+
+
 def test_empty_table(spark, vocabulary):
     assert packed(token_pieces(documents(spark, []), vocabulary), ["doc_id"]).count() == 0
